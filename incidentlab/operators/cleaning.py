@@ -45,26 +45,38 @@ def impute_areas(df: DataFrame, group: str = "beat",
     """Fill a null ``group`` with its global mode, then each of ``cols`` with the
     group's mode, then with the column's global mode after the group fill.
 
-    Modes are computed from (key, value) counts, so no group's values are
-    gathered in one place; ties go to the smallest value.
+    Everything is derived from (column, group, value) counts, so no group's
+    rows are gathered in one place: the global mode after the group fill is
+    the mode of the observed counts plus each group's null count credited to
+    that group's mode.  Ties go to the smallest value.  Two joins in total.
     """
     beat_counts = (df.where(F.col(group).isNotNull())
                      .groupBy(group).agg(F.count(F.lit(1)).alias("_n")))
     beat_mode = _mode_of(beat_counts, [], group).withColumnRenamed(group, "_gm")
-    out = (df.crossJoin(F.broadcast(beat_mode))
-             .withColumn(group, F.coalesce(F.col(group), F.col("_gm"))).drop("_gm"))
-    for c in cols:
-        pair_counts = (out.where(F.col(c).isNotNull())
-                          .groupBy(group, c).agg(F.count(F.lit(1)).alias("_n")))
-        by_group = _mode_of(pair_counts, [group], c).withColumnRenamed(c, "_bm")
-        out = (out.join(small_side(by_group), group, "left")
-                  .withColumn(c, F.coalesce(F.col(c), F.col("_bm"))).drop("_bm"))
-        col_counts = (out.where(F.col(c).isNotNull())
-                         .groupBy(c).agg(F.count(F.lit(1)).alias("_n")))
-        glob = _mode_of(col_counts, [], c).withColumnRenamed(c, "_cm")
-        out = (out.crossJoin(F.broadcast(glob))
-                  .withColumn(c, F.coalesce(F.col(c), F.col("_cm"))).drop("_cm"))
-    return out
+    base = (df.crossJoin(F.broadcast(beat_mode))
+              .withColumn(group, F.coalesce(F.col(group), F.col("_gm"))).drop("_gm"))
+    long = base.select(F.col(group), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_c"), F.col(c).cast("bigint").alias("_v")) for c in cols
+    ])).alias("kv")).select(group, "kv.*")
+    counts = long.groupBy("_c", group, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    observed = counts.where(F.col("_v").isNotNull())
+    by_group = _mode_of(observed, ["_c", group], "_v")
+    nulls = counts.where(F.col("_v").isNull()).select("_c", group, F.col("_n").alias("_nn"))
+    credited = (nulls.join(by_group, ["_c", group])
+                     .select("_c", "_v", F.col("_nn").alias("_n")))
+    after_fill = (observed.select("_c", "_v", "_n").unionByName(credited)
+                          .groupBy("_c", "_v").agg(F.sum("_n").alias("_n")))
+    glob = _mode_of(after_fill, ["_c"], "_v")
+    wide_group = by_group.groupBy(group).pivot("_c", list(cols)).agg(F.first("_v"))
+    wide_glob = glob.groupBy().pivot("_c", list(cols)).agg(F.first("_v"))
+    wide_group = wide_group.select(group, *[F.col(c).alias(f"_b_{c}") for c in cols])
+    wide_glob = wide_glob.select(*[F.col(c).alias(f"_g_{c}") for c in cols])
+    out = (base.join(small_side(wide_group), group, "left")
+               .crossJoin(F.broadcast(wide_glob)))
+    types = {c: df.schema[c].dataType for c in cols}
+    return (out.withColumns({c: F.coalesce(F.col(c), F.col(f"_b_{c}").cast(types[c]),
+                                           F.col(f"_g_{c}").cast(types[c])) for c in cols})
+               .drop(*[f"_b_{c}" for c in cols], *[f"_g_{c}" for c in cols]))
 
 
 def coerce_flags(df: DataFrame, cols: tuple[str, ...] = ("arrest", "domestic")) -> DataFrame:

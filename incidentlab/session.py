@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", app: str = "incidentlab",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
