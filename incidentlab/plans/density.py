@@ -49,3 +49,23 @@ def dbscan_summary(spark: SparkSession, data_dir: str, eps: float = preset.DBSCA
     path = job_folder(spark, "dbscan_summary")
     out.withColumn("model", F.lit("dbscan")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).drop("model")
+
+
+def geo_ward(spark: SparkSession, data_dir: str, k: int = preset.WARD_K) -> DataFrame:
+    """Ward clusters of every valid incident, with silhouette and Davies-Bouldin written."""
+    from incidentlab.operators.ward import ward
+
+    valid = valid_incidents(incident_reports(spark, data_dir), keep=[]).select(
+        "case_number", "latitude", "longitude").persist()
+    lab = ward(valid, k).persist()
+    folder = job_folder(spark, "geo_ward")
+    lab.select("case_number", "cluster").write.mode("overwrite").parquet(f"{folder}/labels")
+    cols = ["latitude", "longitude"]
+    sil = evaluation.silhouette(lab, cols, "cluster")
+    db = evaluation.davies_bouldin(lab, cols, "cluster")["davies_bouldin"]
+    spark.createDataFrame([("ward", sil, db)], "model string, silhouette double, "
+                          "davies_bouldin double").write.mode("overwrite").parquet(
+        f"{folder}/metrics")
+    lab.unpersist()
+    valid.unpersist()
+    return spark.read.parquet(f"{folder}/labels")

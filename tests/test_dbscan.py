@@ -74,3 +74,27 @@ def test_dbscan_on_incidents(spark, small_dir):
         "case_number", "latitude", "longitude").toPandas()
     _compare(rows, pdf["case_number"].to_numpy(), pdf[["latitude", "longitude"]].to_numpy(),
              0.008, 20)
+
+
+def test_ward_tree_matches_naive_ward():
+    from incidentlab.operators.ward import ward_tree
+    rng = np.random.default_rng(4)
+    pts = np.concatenate([rng.normal(c, 0.3, (15, 2)) for c in ((0, 0), (4, 0), (0, 4), (5, 5))])
+    n = np.ones(len(pts))
+    got = ward_tree(n, pts, 4)
+    # Naive Ward: repeatedly merge the cheapest pair.
+    clusters = [[i] for i in range(len(pts))]
+    while len(clusters) > 4:
+        best = None
+        for i in range(len(clusters)):
+            for j in range(i + 1, len(clusters)):
+                a, b = pts[clusters[i]], pts[clusters[j]]
+                cost = len(a) * len(b) / (len(a) + len(b)) * ((a.mean(0) - b.mean(0)) ** 2).sum()
+                if best is None or cost < best[0]:
+                    best = (cost, i, j)
+        _, i, j = best
+        clusters[i] = clusters[i] + clusters[j]
+        del clusters[j]
+    want = {frozenset(c) for c in clusters}
+    have = {frozenset(np.nonzero(got == j)[0]) for j in set(got)}
+    assert have == want
