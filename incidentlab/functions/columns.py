@@ -12,15 +12,9 @@ from pyspark.sql import functions as F
 
 from incidentlab import preset
 
-# US export format, 12-hour clock with a two-digit hour 01-12.
-_US = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
-# ISO-like format with a 24-hour clock.
-_ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-
-
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(" \t\n\r\f\u000b"))
 
 
 def parse_incident_time(c: Column) -> Column:
@@ -28,26 +22,18 @@ def parse_incident_time(c: Column) -> Column:
 
     Accepted, after trimming: ``MM/dd/yyyy hh:mm:ss AM|PM`` with hour 01-12;
     the same with hour 00 and AM, read as hour 0; ``yyyy-MM-dd HH:mm:ss``.
-    Impossible dates and hours such as ``13:30:00 PM`` give null.
+    Impossible dates and hours such as ``13:30:00 PM`` give null.  The JVM
+    formatters resolve strictly; times are wall-clock values in the session
+    zone, which the library's sessions pin to UTC.
     """
     t = strip_ws(c)
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).try_cast("int")
-
-    us_hour12 = part(_US, 4)
-    pm = F.regexp_extract(t, _US, 7) == F.lit("PM")
-    us_valid = t.rlike(_US) & (
-        us_hour12.between(1, 12) | ((us_hour12 == 0) & ~pm))
-    us_hour = F.when(us_hour12 == 12, F.lit(0)).otherwise(us_hour12) + F.when(pm, 12).otherwise(0)
-    us = F.try_make_timestamp_ntz(part(_US, 3), part(_US, 1), part(_US, 2), us_hour,
-                                  part(_US, 5), part(_US, 6).try_cast("decimal(8,6)"))
-    iso_valid = t.rlike(_ISO) & part(_ISO, 4).between(0, 23)
-    iso = F.try_make_timestamp_ntz(part(_ISO, 1), part(_ISO, 2), part(_ISO, 3), part(_ISO, 4),
-                                   part(_ISO, 5), part(_ISO, 6).try_cast("decimal(8,6)"))
-    return (F.when(us_valid, us)
-            .when(iso_valid, iso)
-            .otherwise(F.lit(None).cast("timestamp_ntz")))
+    us_shape = t.endswith(" AM") | t.endswith(" PM")
+    clock12 = F.try_to_timestamp(t, F.lit("MM/dd/yyyy hh:mm:ss a"))
+    midnight = F.when((F.substring(t, 12, 2) == "00") & t.endswith(" AM"),
+                      F.try_to_timestamp(t, F.lit("MM/dd/yyyy KK:mm:ss a")))
+    iso = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
+    return (F.when(us_shape, F.coalesce(clock12, midnight)).otherwise(iso)
+            .cast("timestamp_ntz"))
 
 
 def coerce_flag(c: Column) -> Column:
