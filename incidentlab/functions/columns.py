@@ -22,18 +22,30 @@ def parse_incident_time(c: Column) -> Column:
 
     Accepted, after trimming: ``MM/dd/yyyy hh:mm:ss AM|PM`` with hour 01-12;
     the same with hour 00 and AM, read as hour 0; ``yyyy-MM-dd HH:mm:ss``.
-    Impossible dates and hours such as ``13:30:00 PM`` give null.  The JVM
-    formatters resolve strictly; times are wall-clock values in the session
-    zone, which the library's sessions pin to UTC.
+    Impossible dates and hours such as ``13:30:00 PM`` give null.  The strict
+    JVM formatters decide validity; the wall-clock value is then assembled from
+    the fixed-width fields, so the result does not depend on the session zone.
     """
     t = strip_ws(c)
+
+    def num(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).try_cast("int")
+
     us_shape = t.endswith(" AM") | t.endswith(" PM")
-    clock12 = F.try_to_timestamp(t, F.lit("MM/dd/yyyy hh:mm:ss a"))
-    midnight = F.when((F.substring(t, 12, 2) == "00") & t.endswith(" AM"),
-                      F.try_to_timestamp(t, F.lit("MM/dd/yyyy KK:mm:ss a")))
-    iso = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return (F.when(us_shape, F.coalesce(clock12, midnight)).otherwise(iso)
-            .cast("timestamp_ntz"))
+    clock12 = F.try_to_timestamp(t, F.lit("MM/dd/yyyy hh:mm:ss a")).isNotNull()
+    midnight = ((F.substring(t, 12, 2) == "00") & t.endswith(" AM")
+                & F.try_to_timestamp(t, F.lit("MM/dd/yyyy KK:mm:ss a")).isNotNull())
+    hour12 = num(12, 2)
+    hour = (F.when(hour12 == 12, F.lit(0)).otherwise(hour12)
+            + F.when(t.endswith(" PM"), F.lit(12)).otherwise(F.lit(0)))
+    us = F.try_make_timestamp_ntz(num(7, 4), num(1, 2), num(4, 2), hour, num(15, 2),
+                                  num(18, 2).cast("decimal(8,6)"))
+    iso_ok = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    iso = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2),
+                                   num(18, 2).cast("decimal(8,6)"))
+    return (F.when(us_shape & (clock12 | midnight), us)
+            .when(~us_shape & iso_ok, iso)
+            .otherwise(F.lit(None).cast("timestamp_ntz")))
 
 
 def coerce_flag(c: Column) -> Column:

@@ -78,3 +78,16 @@ def test_seeded_sample_is_exact_and_stable(spark, sf_dir):
 def test_csv_export_round_trip(spark, sf_dir):
     row = c.incident_csv_export(spark, sf_dir).first()
     assert row["ok"] and row["columns_read"] == 22 and row["rows_read"] == row["rows_written"]
+
+
+def test_time_parsing_ignores_session_zone(spark):
+    # A wall-clock time inside a daylight-saving gap of a non-UTC zone.
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        df = spark.createDataFrame([("03/10/2024 02:30:00 AM",), ("2024-03-10 02:30:00",)],
+                                   "d string")
+        got = [r[0] for r in df.select(parse_incident_time(F.col("d")).cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["2024-03-10 02:30:00", "2024-03-10 02:30:00"]
