@@ -19,15 +19,19 @@ from incidentlab.functions import (
 _FAR = 9_000_000_000_000_000  # larger than any microsecond timestamp
 
 
-def recency_key(ts: Column, rid: Column, updated: Column) -> Column:
+def recency_key(ts: Column, rid: Column, updated: Column, rest: Column | None = None) -> Column:
     """Sort key whose minimum is the kept record: newest ts (nulls last),
-    smallest id, newest update (nulls last)."""
-    return F.struct(
+    smallest id, newest update (nulls last); ``rest`` (the whole row) makes the
+    choice among otherwise tied rows deterministic."""
+    parts = [
         ts.isNull().alias("ts_missing"),
         F.coalesce(-F.unix_micros(ts.cast("timestamp")), F.lit(0)).alias("ts_desc"),
         rid.alias("id"),
         F.coalesce(-F.unix_micros(updated.cast("timestamp")), F.lit(_FAR)).alias("upd_desc"),
-    )
+    ]
+    if rest is not None:
+        parts.append(rest.alias("row"))
+    return F.struct(*parts)
 
 
 def with_parsed_times(raw: DataFrame) -> DataFrame:
@@ -48,9 +52,9 @@ def latest_per_case(raw: DataFrame, key: str = "case_number",
         raw = raw.select(*dict.fromkeys(needed + list(keep)))
     parsed = with_parsed_times(raw)
     cols = parsed.columns
-    order = recency_key(F.col("incident_ts"), F.col("id"), F.col("updated_ts"))
-    kept = (parsed.groupBy(key)
-                  .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("r")))
+    row = F.struct(*[F.col(c) for c in cols])
+    order = recency_key(F.col("incident_ts"), F.col("id"), F.col("updated_ts"), row)
+    kept = parsed.groupBy(key).agg(F.min_by(row, order).alias("r"))
     return kept.select("r.*")
 
 
