@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from incidentlab import preset
 from incidentlab.functions import coerce_flag, nan_to_null, severity_band
 from incidentlab.operators.lookup import small_side
+from incidentlab.operators.order_stats import grouped_median
 
 
 def impute_coordinates(df: DataFrame, group: str = "beat",
@@ -16,18 +17,21 @@ def impute_coordinates(df: DataFrame, group: str = "beat",
 
     Group medians use only rows with every coordinate present; each column is
     filled separately; the fallback median is taken after the group fill.
+    Medians are exact and computed from value counts in bucketed passes, so a
+    hot group's values never sit in one task.
     Adds ``imputed`` (true when any coordinate was filled).
     """
     a, b = cols
     base = df.withColumns({a: nan_to_null(F.col(a)), b: nan_to_null(F.col(b))})
     complete = base.where(F.col(a).isNotNull() & F.col(b).isNotNull() & F.col(group).isNotNull())
-    med = complete.groupBy(group).agg(F.median(a).alias("_ma"), F.median(b).alias("_mb"))
+    med = (grouped_median(complete, [group], a, "_ma")
+           .join(grouped_median(complete, [group], b, "_mb"), group, "full_outer"))
     filled = (base.join(small_side(med), group, "left")
                   .withColumn("imputed", F.col(a).isNull() | F.col(b).isNull())
                   .withColumns({a: F.coalesce(F.col(a), F.col("_ma")),
                                 b: F.coalesce(F.col(b), F.col("_mb"))})
                   .drop("_ma", "_mb"))
-    overall = filled.agg(F.median(a).alias("_ga"), F.median(b).alias("_gb"))
+    overall = grouped_median(filled, [], a, "_ga").crossJoin(grouped_median(filled, [], b, "_gb"))
     return (filled.crossJoin(F.broadcast(overall))
                   .withColumns({a: F.coalesce(F.col(a), F.col("_ga")),
                                 b: F.coalesce(F.col(b), F.col("_gb"))})

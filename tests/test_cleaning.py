@@ -91,3 +91,19 @@ def test_time_parsing_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ["2024-03-10 02:30:00", "2024-03-10 02:30:00"]
+
+
+def test_grouped_median_matches_exact(spark):
+    import numpy as np
+    from incidentlab.operators.order_stats import grouped_median
+    rng = np.random.default_rng(1)
+    rows = [("a", float(v)) for v in rng.normal(0, 1, 1001)]
+    rows += [("b", float(v)) for v in np.round(rng.normal(5, 2, 400), 1)]  # ties, even count
+    rows += [("c", 3.0), ("d", None), ("d", 7.0), ("d", 9.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["m"] for r in grouped_median(df, ["g"], "v", "m").collect()}
+    for g in "abcd":
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert abs(got[g] - float(np.median(vals))) < 1e-12
+    whole = grouped_median(df, [], "v", "m").first()["m"]
+    assert abs(whole - float(np.median([v for _, v in rows if v is not None]))) < 1e-12
