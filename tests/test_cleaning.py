@@ -107,3 +107,14 @@ def test_grouped_median_matches_exact(spark):
         assert abs(got[g] - float(np.median(vals))) < 1e-12
     whole = grouped_median(df, [], "v", "m").first()["m"]
     assert abs(whole - float(np.median([v for _, v in rows if v is not None]))) < 1e-12
+
+
+def test_grouped_percentile_disc(spark):
+    import math
+    from incidentlab.operators.order_stats import grouped_percentile_disc
+    rows = [("a", float(i)) for i in range(1, 21)] + [("b", 0.5)] * 3 + [("b", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["p"] for r in grouped_percentile_disc(df, ["g"], "v", 95, "p").collect()}
+    for g in "ab":
+        vals = sorted(v for k, v in rows if k == g)
+        assert got[g] == vals[math.ceil(95 * len(vals) / 100) - 1]
