@@ -24,20 +24,32 @@ def impute_coordinates(df: DataFrame, group: str = "beat",
     a, b = cols
     base = df.withColumns({a: nan_to_null(F.col(a)), b: nan_to_null(F.col(b))})
     complete = base.where(F.col(a).isNotNull() & F.col(b).isNotNull() & F.col(group).isNotNull())
-    med = (grouped_median(complete, [group], a, "_ma")
-           .join(grouped_median(complete, [group], b, "_mb"), group, "full_outer"))
+    med = _stacked_medians(complete, [group], a, b, "_ma", "_mb")
     filled = (base.join(small_side(med), group, "left")
                   .withColumn("imputed", F.col(a).isNull() | F.col(b).isNull())
                   .withColumns({a: F.coalesce(F.col(a), F.col("_ma")),
                                 b: F.coalesce(F.col(b), F.col("_mb"))})
                   .drop("_ma", "_mb"))
-    overall = grouped_median(filled, [], a, "_ga").crossJoin(grouped_median(filled, [], b, "_gb"))
+    overall = _stacked_medians(filled, [], a, b, "_ga", "_gb")
     return (filled.crossJoin(F.broadcast(overall))
                   .withColumns({a: F.coalesce(F.col(a), F.col("_ga")),
                                 b: F.coalesce(F.col(b), F.col("_gb"))})
                   .drop("_ga", "_gb"))
 
 
+def _stacked_medians(df: DataFrame, group: list[str], a: str, b: str, out_a: str,
+                     out_b: str) -> DataFrame:
+    """Medians of two columns per group in one bucketed pass (columns stacked as a key)."""
+    long = df.select(*group, F.explode(F.array(
+        F.struct(F.lit(0).alias("_k"), F.col(a).cast("double").alias("_x")),
+        F.struct(F.lit(1).alias("_k"), F.col(b).cast("double").alias("_x")))).alias("kv")
+    ).select(*group, "kv.*")
+    med = grouped_median(long, [*group, "_k"], "_x", "_m")
+    wide = med.groupBy(*group).agg(F.max(F.when(F.col("_k") == 0, F.col("_m"))).alias(out_a),
+                                   F.max(F.when(F.col("_k") == 1, F.col("_m"))).alias(out_b))
+    return wide
+
+
 def _mode_of(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Most frequent ``value`` per ``keys`` from pre-aggregated counts; ties to the smallest."""
     return counts.groupBy(*keys).agg(
