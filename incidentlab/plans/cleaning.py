@@ -72,7 +72,7 @@ def severity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_incidents(raw: DataFrame) -> DataFrame:
-    """The clean incident table, in the reference order of steps.
+    """The clean incident table, built in a fixed order of steps.
 
     Deduplicate; impute coordinates by beat; parse the date and drop rows
     without a date or coordinate; derive calendar parts; impute beat and area

@@ -83,7 +83,7 @@ def test_csv_export_round_trip(spark, sf_dir):
 def test_time_parsing_ignores_session_zone(spark):
     # A wall-clock time inside a daylight-saving gap of a non-UTC zone.
     old = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         df = spark.createDataFrame([("03/10/2024 02:30:00 AM",), ("2024-03-10 02:30:00",)],
                                    "d string")
