@@ -6,8 +6,7 @@ every block with one byte per key. A key that a third of all documents holds is
 sent once by each block, whatever its frequency, and no range grows with it.
 
 The texts are shuffled once: every later question to the same blocks reuses that exchange.
-Make `block_bytes` and `range_bytes` larger together on very large corpora, since the number
-of packed rows is the number of blocks times the number of ranges.
+For a corpus of many terabytes, make `range_bytes` as large as an executor's memory allows.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from pyspark.sql import DataFrame, functions as F
 
 #: Counts are kept up to this value.
 MOST = 255
+#: Least text, in bytes, behind the keys that a block sends to one range.
+ROW_BYTES = 1 << 10
 
 SENT = "block int, span int, keys binary, counts binary"
 ANSWER = "question int, block int, span int, counts binary"
@@ -93,12 +94,14 @@ def totals(keys: np.ndarray, answers: pa.Table, question: int = 0) -> np.ndarray
     return counts[group]
 
 
-def into_blocks(docs: DataFrame, block_bytes: int = 4 << 20, range_bytes: int = 8 << 20) -> Blocks:
-    """Deal (doc_id, text) rows to blocks by a hash; repeated rows may share a block."""
-    spark = docs.sparkSession
+def into_blocks(docs: DataFrame, block_bytes: int = 1 << 20, range_bytes: int = 8 << 20) -> Blocks:
+    """Deal (doc_id, text) rows to blocks by a hash; repeated rows may share a block.
+
+    Both parameters are bytes of text. The number of ranges follows from the corpus, and blocks grow
+    with it, so that a packed row always holds a fair number of keys and rows grow with the input.
+    """
     rows = docs.select("doc_id", "text")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(2 * tasks, -(-size // block_bytes))
-    ranges = max(2 * tasks, -(-size // range_bytes))
-    return Blocks(rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")), int(ranges))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    ranges = -(-size // range_bytes)
+    blocks = -(-size // max(block_bytes, ROW_BYTES * ranges))
+    return Blocks(rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")), ranges)
