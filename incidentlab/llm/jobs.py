@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from incidentlab.llm import decontaminate, quality_rules, records, substring_dedup, tokens
-from incidentlab.session import job_folder
+from incidentlab.llm import (
+    decontaminate, line_templates as templates, mixture, near_duplicates as near, quality_classifier, quality_rules, records, substring_dedup,
+    tokens,
+)
+from incidentlab.session import shared_root
 from incidentlab.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 
 
+def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs in ten documents or more."""
+    return templates.drop_recurring_lines(read_table(spark, data_dir, "documents"))
+
+
 def substring_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that each document keeps once sequences of 35 words found elsewhere are removed."""
     return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
@@ -23,7 +34,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token records and report each as read back."""
-    folder = shared_uri(job_folder(spark, "token_records"))
+    folder = new_folder(spark, "token_records")
     index = records.write_records(read_table(spark, data_dir, "documents"), folder, tokens.vocabulary_file(VOCABULARY))
     return records.read_records(index, folder)
 
@@ -40,6 +51,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.length("cleaned").alias("cleaned_chars"))
 
 
-def shared_uri(folder: str) -> str:
-    """A folder as a URI, for readers that don't take bare paths."""
-    return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document among those that share 80 % of their five-word shingles."""
+    return near.group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of each document, and their places, in a mixture that reads no source more than twice."""
+    return mixture.mix_sources(read_table(spark, data_dir, "documents")).select("doc_id", "source", "copy", "place")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; a fifth of the ids, by checksum, is held out from learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    scores = quality_classifier.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def new_folder(spark: SparkSession, job: str) -> str:
+    """The URI of a folder that only this run uses, in the storage that all executors share."""
+    root = re.sub("^(file:)?/+", "file:///", shared_root(spark))
+    return f"{root}/corpus/{job}/{uuid.uuid4().hex}"

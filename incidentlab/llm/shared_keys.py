@@ -35,18 +35,23 @@ class Blocks:
     rows: DataFrame
     ranges: int
 
-    def count(self, keys_of: Callable[..., np.ndarray], answers: DataFrame | None = None, question: int = 0) -> DataFrame:
+    def count(self, keys_of: Callable[..., np.ndarray], answers: DataFrame | None = None, question: int = 0,
+              rough: bool = False) -> DataFrame:
         """Ask how often each key occurs in all blocks.
 
         `keys_of(table)` or, after an earlier question, `keys_of(table, answers)` gives a block's
-        keys with repeats. It must give the same keys each time, in any order.
+        keys with repeats. It must give the same keys each time, in any order. With `rough`, only 32
+        bits of a key's place in its range are sent: a few counts in ten thousand come out too high,
+        none too low, which is enough to rule keys out.
         """
-        ranges = self.ranges
+        ranges, kind = self.ranges, np.uint32 if rough else np.uint64
 
         def pack(table: pa.Table, *earlier: pa.Table) -> pa.Table:
             keys, counts = np.unique(keys_of(table, *earlier), return_counts=True)
             cuts = np.append(np.searchsorted(keys, _edges(ranges)), len(keys))
             counts = np.minimum(counts, MOST).astype(np.uint8)
+            if rough:
+                keys = (keys * np.uint64(ranges) >> np.uint64(32)).astype(np.uint32)
             full = np.flatnonzero(np.diff(cuts))
             block = table.column("block")[0].as_py() if len(table) and len(full) else 0
             return pa.table({
@@ -57,7 +62,7 @@ class Blocks:
             })
 
         def add_up(table: pa.Table) -> pa.Table:
-            sent = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("keys")]
+            sent = [np.frombuffer(x.as_py(), kind) for x in table.column("keys")]
             counts = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in table.column("counts")])
             _, group = np.unique(np.concatenate(sent), return_inverse=True)
             total = np.minimum(np.bincount(group, counts), MOST).astype(np.uint8)[group]

@@ -89,6 +89,6 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         })
 
     blocks = into_blocks(docs)
-    shared_anchors = blocks.count(anchor_keys)
+    shared_anchors = blocks.count(anchor_keys, rough=True)
     shared_windows = blocks.count(window_keys, shared_anchors, question=1)
     return blocks.visit(cut, SCHEMA, shared_anchors.unionAll(shared_windows))

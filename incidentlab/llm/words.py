@@ -44,10 +44,11 @@ def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int
 
 @dataclass
 class Words:
-    """Hashes of all words in order, and where each text's words begin (one more entry than texts)."""
+    """Hashes of all words in order, where each text's words begin (one more entry than texts), and their first bytes."""
 
     hashes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray
 
     def windows(self, size: int, at: np.ndarray) -> np.ndarray:
         """Hashes of the windows of `size` words that begin at the words `at`."""
@@ -70,12 +71,17 @@ def text_buffer(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.ChunkedArray | pa.Array, fold_case: bool = False) -> Words:
-    """Hash every run of bytes between blanks (space, tab to carriage return); `fold_case` lowers A-Z."""
+def hash_words(texts: pa.ChunkedArray | pa.Array, fold_case: bool = False, fold_digits: bool = False) -> Words:
+    """Hash every run of bytes between blanks (space, tab to carriage return).
+
+    `fold_case` takes A-Z for a-z, `fold_digits` takes every digit for the same one.
+    """
     data, offsets = text_buffer(texts)
     values = _BYTE_VALUES.copy()
     if fold_case:
         values[65:91] = values[97:123]
+    if fold_digits:
+        values[48:58] = values[48]
     blank = np.zeros(256, bool)
     blank[list(BLANKS)] = True
     apart = blank[data]
@@ -95,4 +101,4 @@ def hash_words(texts: pa.ChunkedArray | pa.Array, fold_case: bool = False) -> Wo
         low, high = starts[k], ends[upto - 1]
         hashes[k:upto] = rolling(values[data[low:high]], starts[k:upto] - low, ends[k:upto] - low, _BYTE_BASE)
         k = upto
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return Words(hashes, np.searchsorted(starts, offsets), starts)
