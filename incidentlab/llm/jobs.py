@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from incidentlab.llm import (
-    decontaminate, line_templates as templates, mixture, near_duplicates as near, quality_classifier, quality_rules, records, substring_dedup,
+    byte_dedup, decontaminate, line_templates as templates, mixture, near_duplicates as near, quality_classifier, quality_rules, records, substring_dedup,
     tokens,
 )
 from incidentlab.session import shared_root
@@ -32,6 +32,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def byte_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that each document keeps once strings of 200 bytes found elsewhere are removed."""
+    return byte_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+
+
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token records and report each as read back."""
     folder = new_folder(spark, "token_records")

@@ -22,7 +22,7 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(33))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BYTE_BASE))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BYTE_BASE))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -77,7 +77,7 @@ def hash_words(texts: pa.ChunkedArray | pa.Array, fold_case: bool = False, fold_
     `fold_case` takes A-Z for a-z, `fold_digits` takes every digit for the same one.
     """
     data, offsets = text_buffer(texts)
-    values = _BYTE_VALUES.copy()
+    values = BYTE_VALUES.copy()
     if fold_case:
         values[65:91] = values[97:123]
     if fold_digits:
