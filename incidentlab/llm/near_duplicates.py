@@ -76,7 +76,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, gro
     first_ids = found.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
     likes = (found.where("tokens IS NOT NULL").groupBy("digest").agg(F.first("tokens").alias("tokens"), F.first("shared").alias("shared"), F.first("least").alias("least"))
              .join(first_ids.where("id IS NOT NULL"), "digest").drop("digest"))
-    likes = cut_lineage(likes.where(F.size("shared") > 0))
+    likes = likes.where(F.size("shared") > 0).repartition("least")  # for both uses below
 
     heads = likes.groupBy("least").agg(F.min(F.struct("id", "tokens")).alias("head"), F.sum(F.length("tokens") / 8).alias("size"))
     settled = cut_lineage(likes.join(heads, "least").select(
@@ -86,7 +86,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, gro
 
     matrix = settled.select(F.explode("shared").alias("token"), "group", "head").groupBy("token", "group").agg(
         F.min("head").alias("low"), F.max("head").alias("high"))
-    open_tokens = matrix.groupBy("token").agg(F.min("low").alias("lowest"), F.max("high").alias("highest")).where("lowest < highest")
+    # Of the tokens that stand in the same groups, one tells all.
+    open_tokens = matrix.groupBy("token").agg(
+        F.min("low").alias("lowest"), F.max("high").alias("highest"), F.count("*").alias("groups"),
+        F.sum(F.xxhash64("group", "low", "high").cast("decimal(20)")).alias("row"),
+    ).where("lowest < highest").groupBy("groups", "row").agg(F.min("token").alias("token"))
     matrix = cut_lineage(matrix.join(open_tokens.select("token"), "token"))
     pairs = matrix.alias("x").join(matrix.alias("y"), F.expr(
         "x.token = y.token AND x.group <= y.group AND least(x.low, y.low) < greatest(x.high, y.high)")).select(
