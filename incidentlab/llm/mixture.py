@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from incidentlab.llm.quality_rules import words_of
+from incidentlab.operators.lookup import small_side
 from incidentlab.session import cut_lineage
 
 #: Exponents tried at a time; each pass narrows the interval by as many parts.
@@ -44,7 +45,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
     plan = shares.select("_source", F.col("tokens").alias("_tokens"), F.ceil(F.col("rows") / block_rows).alias("_blocks"),
                          F.round(repeats, 9).alias("_repeats"))
 
-    copies = rows.join(plan, "_source").withColumn("copy", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("_repeats") - 1, F.lit(0)).cast("int"))))
+    copies = rows.join(small_side(plan), "_source").withColumn("copy", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("_repeats") - 1, F.lit(0)).cast("int"))))
     copies = copies.withColumn("_order", F.xxhash64("doc_id", "copy", F.lit(seed))).withColumn("_block", F.pmod("_order", "_blocks"))
     blocks = copies.groupBy("_source", "copy", "_block").agg(F.sum("_size").alias("_held"))
     before = blocks.select("_source", "copy", "_block", (F.sum("_held").over(
