@@ -14,11 +14,11 @@ from incidentlab.llm.words import hash_words, rolling
 from incidentlab.operators.components import connected_components
 from incidentlab.session import cut_lineage
 
-SET = "doc_id bigint, n_shingles bigint, digest binary, tokens binary, shared array<bigint>, least bigint"
+SET = "doc_id bigint, n_shingles bigint, digest binary, tokens binary, shared array<bigint>, common bigint"
 LINK = "a bigint, b bigint"
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, group_tokens: int = 50_000) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, group_tokens: int = 100_000) -> DataFrame:
     """The number of shingles of each document, and the smallest doc_id it is linked with over any path.
 
     Words between blanks are compared with A-Z lowered. Two documents link when at least `percent` of
@@ -26,8 +26,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, gro
     of it. Without words there are none, and nothing links; then `component_id` is the own doc_id.
 
     1. A shingle that only one document has can't be shared. Documents with too many of these are done.
-    2. The rest are reduced to one row for each distinct set. Rows with the same least shingle are likely
-       alike and form a group, split where it has more than about `group_tokens` shingles. Each row that is
+    2. The rest are reduced to one row for each distinct set. Rows whose most common shingle is the same
+       are likely alike and form a group, split where it has more than about `group_tokens` shingles. Each row that is
        similar to the first of its likes is linked with it, and counts as settled with all others there.
     3. The matrix holds each group's union of rare shingles. Groups that share one and aren't settled as a
        whole are opened: a row is compared with a group's members only if enough of it is in their union.
@@ -58,38 +58,38 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, gro
         rows, seen = [], set()
         for doc_id, a, b in zip(table.column("doc_id").to_pylist(), first[:-1], first[1:]):
             n, own, often = int(b - a), keys[a:b], held[a:b]
-            digest = tokens = shared = least = None
+            digest = tokens = shared = common = None
             if n and 100 * int(np.count_nonzero(often > 1)) >= percent * n:
                 digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 if digest not in seen:
                     seen.add(digest)
                     rare = np.lexsort((own, often))[: n - -(-percent * n // 100) + 1]
-                    tokens, least = own.tobytes(), int(own[0].astype(np.int64))
+                    tokens, common = own.tobytes(), int(own[np.argmax(often)].astype(np.int64))
                     shared = own[rare[often[rare] > 1]].astype(np.int64)
-            rows.append((doc_id, n, digest, tokens, shared, least))
+            rows.append((doc_id, n, digest, tokens, shared, common))
         columns = zip(*rows)
         kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.int64())
-        return pa.Table.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["doc_id", "n_shingles", "digest", "tokens", "shared", "least"])
+        return pa.Table.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["doc_id", "n_shingles", "digest", "tokens", "shared", "common"])
 
     blocks = into_blocks(docs)
     found = cut_lineage(blocks.visit(sets, SET, blocks.count(keys_of, rough=True)))
     first_ids = found.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    likes = (found.where("tokens IS NOT NULL").groupBy("digest").agg(F.first("tokens").alias("tokens"), F.first("shared").alias("shared"), F.first("least").alias("least"))
+    likes = (found.where("tokens IS NOT NULL").groupBy("digest").agg(F.first("tokens").alias("tokens"), F.first("shared").alias("shared"), F.first("common").alias("common"))
              .join(first_ids.where("id IS NOT NULL"), "digest").drop("digest"))
-    likes = likes.where(F.size("shared") > 0).repartition("least")  # for both uses below
+    likes = likes.where(F.size("shared") > 0).repartition("common")  # for both uses below
 
-    heads = likes.groupBy("least").agg(F.min(F.struct("id", "tokens")).alias("head"), F.sum(F.length("tokens") / 8).alias("size"))
-    settled = cut_lineage(likes.join(heads, "least").select(
-        "id", "tokens", "shared", F.xxhash64("least", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / group_tokens))).alias("group"),
+    heads = likes.groupBy("common").agg(F.min(F.struct("id", "tokens")).alias("head"), F.sum(F.length("tokens") / 8).alias("size"))
+    settled = cut_lineage(likes.join(heads, "common").select(
+        "id", "tokens", "shared", F.xxhash64("common", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / group_tokens))).alias("group"),
         F.col("head.id").alias("head"), F.when(F.col("head.id") != F.col("id"), F.col("head.tokens")).alias("other"),
     ).mapInArrow(_settle(percent), "id bigint, tokens binary, shared array<bigint>, `group` bigint, head bigint"))
 
-    matrix = settled.select(F.explode("shared").alias("token"), "group", "head").groupBy("token", "group").agg(
-        F.min("head").alias("low"), F.max("head").alias("high"))
+    heads = settled.groupBy("group").agg(F.min("head").alias("low"), F.max("head").alias("high"))
+    matrix = settled.select(F.explode("shared").alias("token"), "group").distinct().join(heads, "group")
     # Of the tokens that stand in the same groups, one tells all.
     open_tokens = matrix.groupBy("token").agg(
         F.min("low").alias("lowest"), F.max("high").alias("highest"), F.count("*").alias("groups"),
-        F.sum(F.xxhash64("group", "low", "high").cast("decimal(20)")).alias("row"),
+        F.sum(F.xxhash64("group").cast("decimal(20)")).alias("row"),
     ).where("lowest < highest").groupBy("groups", "row").agg(F.min("token").alias("token"))
     matrix = cut_lineage(matrix.join(open_tokens.select("token"), "token"))
     pairs = matrix.alias("x").join(matrix.alias("y"), F.expr(
