@@ -21,6 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from incidentlab.operators.components import connected_components
 from incidentlab.session import cut_lineage
 
 SUB = 8  # micro-cells per cell side
@@ -92,25 +93,6 @@ def _extremes(cores: DataFrame) -> DataFrame:
                      .alias("ext"))
 
 
-def _components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Min-label propagation: (node, comp) with comp the smallest node id of its component."""
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    both = cut_lineage(both)
-    labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("comp")))
-    for _ in range(max_rounds):
-        prop = (both.join(labels, both.src == labels.node)
-                    .select(F.col("dst").alias("node"), F.col("comp")))
-        new = (labels.unionByName(prop).groupBy("node").agg(F.min("comp").alias("comp")))
-        new = cut_lineage(new)
-        changed = (new.join(labels.withColumnRenamed("comp", "old"), "node")
-                      .where(F.col("comp") != F.col("old")).limit(1).count())
-        labels = new
-        if not changed:
-            break
-    return labels
-
-
 def dbscan(points: DataFrame, eps: float, min_samples: int, key: str = "case_number",
            x: str = "latitude", y: str = "longitude") -> DataFrame:
     """(key, cluster, is_core) for every input row; noise is -1."""
@@ -164,7 +146,8 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, key: str = "case_num
         _cell_id(F.col("a_cx"), F.col("a_cy")).alias("a"),
         _cell_id(F.col("b_cx"), F.col("b_cy")).alias("b"))
     nodes = cores.select(_cell_id(F.col("cx"), F.col("cy")).alias("node")).distinct()
-    comp = _components(nodes, edges)
+    comp = nodes.join(connected_components(edges), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("comp"))
     # Number clusters by their smallest core key.
     core_cells = cores.withColumn("node", _cell_id(F.col("cx"), F.col("cy"))).join(comp, "node")
     first_key = core_cells.groupBy("comp").agg(F.min("pid").alias("k0"))

@@ -19,9 +19,14 @@ from incidentlab.functions import (
 _FAR = 9_000_000_000_000_000  # larger than any microsecond timestamp
 
 
+#: Columns that decide between records with the same times and id, whatever a job reads, so that
+#: all jobs keep the same record.
+TIE_BREAK = ("date", "updated_on", "primary_type", "arrest", "latitude", "longitude")
+
+
 def recency_key(ts: Column, rid: Column, updated: Column, rest: Column | None = None) -> Column:
     """Sort key whose minimum is the kept record: newest ts (nulls last),
-    smallest id, newest update (nulls last); ``rest`` (the whole row) makes the
+    smallest id, newest update (nulls last); ``rest`` makes the
     choice among otherwise tied rows deterministic."""
     parts = [
         ts.isNull().alias("ts_missing"),
@@ -47,13 +52,14 @@ def latest_per_case(raw: DataFrame, key: str = "case_number",
     ``min_by`` is a declarative aggregate, so each partition pre-reduces its
     rows before the shuffle and a hot key costs one row per map task.
     """
+    ties = [c for c in TIE_BREAK if c in raw.columns]
     if keep is not None:
-        needed = [key, "id", "date", "updated_on"]
-        raw = raw.select(*dict.fromkeys(needed + list(keep)))
+        needed = list(dict.fromkeys([key, "id", "date", "updated_on", *keep]))
+        raw = raw.select(*dict.fromkeys(needed + ties))
     parsed = with_parsed_times(raw)
-    cols = parsed.columns
+    cols = [c for c in parsed.columns if keep is None or c not in ties or c in needed]
     row = F.struct(*[F.col(c) for c in cols])
-    order = recency_key(F.col("incident_ts"), F.col("id"), F.col("updated_ts"), row)
+    order = recency_key(F.col("incident_ts"), F.col("id"), F.col("updated_ts"), F.struct(*ties))
     kept = parsed.groupBy(key).agg(F.min_by(row, order).alias("r"))
     return kept.select("r.*")
 

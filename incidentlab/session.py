@@ -64,6 +64,12 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder of a table that all runs add to; it lasts as long as the shared storage."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
+    return f"{root.rstrip('/')}/incidentlab/tables/{table}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     shared_root(df.sparkSession)

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 _WRITE = {"header": True, "compression": "gzip", "quote": '"', "escape": '"',
           "nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": False,
           "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+# An empty field is null and a quoted empty field is an empty string; the mark stands for the
+# former while a line is parsed.
+_NULL = "\x00"
 _READ = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
-         "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+         "nullValue": _NULL, "emptyValue": "", "ignoreLeadingWhiteSpace": False,
          "ignoreTrailingWhiteSpace": False, "inferSchema": False, "mode": "PERMISSIVE"}
 
 
 def _text_fingerprint(df: DataFrame, cols: list[str]) -> int:
-    row = df.agg(F.sum(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit(""))
+    row = df.agg(F.sum(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit(_NULL))
                                    for c in cols]).cast("decimal(38,0)")).alias("h")).first()
     return row["h"]
 

@@ -4,7 +4,6 @@ jobs run one pass into a new folder and return the final table."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,8 +83,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "stream_scoring")
     scoring_stream(spark, table_path(data_dir, "score_requests"),
                    table_path(data_dir, "cluster_models"), out)
-    parts = [spark.read.parquet(f"{out}/{s}") for s in ("accepted", "rejected")
-             if os.path.exists(f"{out}/{s}")]
+    parts = [spark.read.parquet(f"{out}/{s}") for s in ("accepted", "rejected")]
     both = parts[0]
     for p in parts[1:]:
         both = both.unionByName(p)

@@ -118,3 +118,13 @@ def test_grouped_percentile_disc(spark):
     for g in "ab":
         vals = sorted(v for k, v in rows if k == g)
         assert got[g] == vals[math.ceil(95 * len(vals) / 100) - 1]
+
+
+def test_csv_export_keeps_empty_strings_and_nulls_apart(spark, tmp_path):
+    from incidentlab.sources import csv_export
+
+    rows = [("a", "", None), ("b", None, " x "), ("c", 'say "hi", é\n', "\t")]  # made up
+    df = spark.createDataFrame(rows, "case_number string, one string, two string")
+    assert csv_export.export_and_verify(spark, df, str(tmp_path / "out")).first()["ok"]
+    back = spark.read.options(**csv_export._READ).csv(str(tmp_path / "out"))
+    assert sorted(map(tuple, back.collect())) == rows
