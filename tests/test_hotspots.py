@@ -95,3 +95,16 @@ def test_davies_bouldin_and_calinski_harabasz(spark):
     ch = (b / 2) / (w / (150 - 3))
     assert abs(evaluation.davies_bouldin(df, ["x", "y"], "c")["davies_bouldin"] - db) < 1e-9
     assert abs(evaluation.calinski_harabasz(df, ["x", "y"], "c")["calinski_harabasz"] - ch) < 1e-6
+
+
+def test_silhouette_sees_a_small_cluster_beside_a_huge_one(spark):
+    """Twelve rows in 30,000 are the nearest neighbours of the huge cluster and change its score."""
+    rng = np.random.default_rng(8)
+    pts = np.concatenate([rng.normal(0, 0.3, (29_000, 2)), rng.normal(9, 0.3, (988, 2)),
+                          rng.normal(1.5, 0.1, (12, 2))])
+    labs = np.repeat([0, 1, 2], [29_000, 988, 12])
+    df = spark.createDataFrame([(f"k{i}", int(c), float(x), float(y)) for i, (c, (x, y)) in
+                                enumerate(zip(labs, pts))], "case_number string, c int, x double, y double")
+    far, near = (evaluation.silhouette(d, ["x", "y"], "c", sample_size=600)
+                 for d in (df.where("c < 2"), df))
+    assert far > 0.95 and 0.7 < near < 0.85
