@@ -1,13 +1,13 @@
 """Ward agglomerative clustering of all rows through grid micro-clusters.
 
 Rows are summarised by a distributed aggregation into micro-clusters
-(count and coordinate sums per grid cell).  The grid side is the finest of a
-doubling ladder whose number of non-empty cells stays under ``max_cells``,
-so the summary table is bounded by construction.  Ward merging (merge cost
-n_a*n_b/(n_a+n_b)*|c_a-c_b|^2) runs on those summaries with the
-nearest-neighbour-chain algorithm; the cut at k labels every micro-cluster and
-a broadcast join labels every row.  With one distinct point per cell the
-result is exact Ward; coarser cells approximate it.
+(count and coordinate sums per grid cell).  The cell side is a parameter, so
+rows are treated alike at every table size, and the number of cells follows
+from the area covered: the city box has at most 81 x 81 cells of the default
+side.  Ward merging (merge cost n_a*n_b/(n_a+n_b)*|c_a-c_b|^2) runs on those
+summaries with the nearest-neighbour-chain algorithm; the cut at k labels every
+micro-cluster and a broadcast join labels every row.  With one distinct point
+per cell the result is exact Ward; coarser cells approximate it.
 """
 
 from __future__ import annotations
@@ -18,19 +18,9 @@ from pyspark.sql import functions as F
 
 from incidentlab.operators.lookup import collect_bounded
 
-MAX_CELLS = 4000
-
-
-def choose_side(df: DataFrame, x: str, y: str, finest: float = 1e-4, levels: int = 12,
-                max_cells: int = MAX_CELLS) -> float:
-    sides = [finest * (2 ** i) for i in range(levels)]
-    aggs = [F.approx_count_distinct(F.struct(F.floor(F.col(x) / s), F.floor(F.col(y) / s)),
-                                    0.02).alias(f"c{i}") for i, s in enumerate(sides)]
-    row = df.agg(*aggs).first()
-    for i, s in enumerate(sides):
-        if row[f"c{i}"] * 1.1 <= max_cells:
-            return s
-    return sides[-1]
+#: Degrees, about 500 m.
+CELL_SIDE = 0.005
+MAX_CELLS = 20_000
 
 
 def micro_clusters(df: DataFrame, x: str, y: str, side: float) -> DataFrame:
@@ -90,12 +80,14 @@ def ward_tree(n: np.ndarray, c: np.ndarray, k: int) -> np.ndarray:
 
 
 def ward(df: DataFrame, k: int, x: str = "latitude", y: str = "longitude",
-         max_cells: int = MAX_CELLS) -> DataFrame:
-    """Input rows with a ``cluster`` column (0..k-1, ordered by centroid x then y)."""
+         side: float = CELL_SIDE) -> DataFrame:
+    """Input rows with a ``cluster`` column (0..k-1, ordered by centroid x then y).
+
+    An area with more than ``MAX_CELLS`` occupied cells needs a longer ``side``, and is refused.
+    """
     spark = df.sparkSession
-    side = choose_side(df, x, y, max_cells=max_cells)
     micro = micro_clusters(df, x, y, side)
-    rows = collect_bounded(micro, max_cells * 4, "Ward micro-clusters")
+    rows = collect_bounded(micro, MAX_CELLS, "Ward micro-clusters")
     n = np.array([r["n"] for r in rows], dtype=float)
     c = np.array([[r["sx"] / r["n"], r["sy"] / r["n"]] for r in rows])
     lab = ward_tree(n, c, min(k, len(rows)))
