@@ -105,22 +105,38 @@ def _upsert_run(agg: DataFrame, out_dir: str) -> None:
                    .option("checkpointLocation", f"{out_dir}/_checkpoint"))
 
 
-def request_rate_stream(spark: SparkSession, source: str, out_dir: str) -> None:
-    s = _log_stream(spark, source)
-    agg = s.groupBy(F.window("_et", "1 minute").alias("w"), "endpoint", "cluster_id").agg(
+def _requests_by_minute(log: DataFrame) -> DataFrame:
+    """Requests of each minute, endpoint and cluster; ``_et`` holds the event time."""
+    agg = log.groupBy(F.window("_et", "1 minute").alias("w"), "endpoint", "cluster_id").agg(
         F.count(F.lit(1)).alias("requests"))
-    _upsert_run(agg.select(as_wall_clock(F.col("w.start")).alias("window_start"), "endpoint",
-                           "cluster_id", "requests"), out_dir)
+    return agg.select(as_wall_clock(F.col("w.start")).alias("window_start"), "endpoint",
+                      "cluster_id", "requests")
+
+
+def request_rate_stream(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Write each window to ``out_dir/rows`` once, after the watermark has passed it.
+
+    Returns these and the windows that are still open, which are counted from the end of the log.
+    """
+    closed = _requests_by_minute(_log_stream(spark, source))
+    run_until_idle(closed.writeStream.outputMode("append")
+                   .foreachBatch(batch_sink(f"{out_dir}/rows"))
+                   .option("checkpointLocation", f"{out_dir}/_checkpoint"))
+    rows = read_batches(spark, f"{out_dir}/rows", "window_start timestamp_ntz, endpoint string, "
+                        "cluster_id int, requests bigint").drop("batch")
+    # Windows close in order, so those after the last closed one are the open ones.
+    last = rows.agg(F.max("window_start").cast("string")).first()[0]
+    log = spark.read.parquet(source)
+    if last is not None:
+        log = log.where(F.col("ts") >= F.lit(last).cast("timestamp_ntz") + F.expr("INTERVAL 1 MINUTE"))
+    return rows.unionByName(_requests_by_minute(log.withColumn("_et", as_event_time(F.col("ts")))))
 
 
 def request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = job_folder(spark, "request_rate")
-    request_rate_stream(spark, table_path(data_dir, "request_log"), out)
-    rows = read_batches(spark, f"{out}/rows", "window_start timestamp_ntz, endpoint string, "
-                        "cluster_id int, requests bigint")
-    final = latest_per_key(rows, ["window_start", "endpoint", "cluster_id"])
-    return final.select("window_start", "endpoint", "cluster_id", "requests",
-                        (F.col("requests") / F.lit(60.0)).alias("rate"))
+    """Requests a second of each minute, endpoint and predicted cluster."""
+    rows = request_rate_stream(spark, table_path(data_dir, "request_log"),
+                               job_folder(spark, "request_rate"))
+    return rows.withColumn("rate", F.col("requests") / F.lit(60.0))
 
 
 def latency_stream(spark: SparkSession, source: str, out_dir: str) -> None:

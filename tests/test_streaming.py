@@ -29,11 +29,11 @@ def test_multi_file_stream_equals_batch(spark, duck, sf_dir):
         (log.where((F.col("ts") >= lo) & (F.col("ts") < hi)).coalesce(1)
             .write.parquet(os.path.join(src, f"part{i}")))
     out = tempfile.mkdtemp(prefix="stream-out-")
-    from incidentlab.streaming.common import latest_per_key
     files = os.path.join(src, "*")
-    jobs.request_rate_stream(spark, files, out)
-    got = latest_per_key(spark.read.parquet(f"{out}/rows"),
-                         ["window_start", "endpoint", "cluster_id"])
+    got = jobs.request_rate_stream(spark, files, out)
+    closed = spark.read.parquet(f"{out}/rows")
+    keys = ["window_start", "endpoint", "cluster_id"]
+    assert 0 < closed.count() == closed.select(*keys).distinct().count() < got.count()
     want = duck_rows(duck, statements.REQUEST_RATE_SQL)
     assert_same_rows([r[:4] for r in rows_of(got.select("window_start", "endpoint", "cluster_id",
                                                         "requests"))],
