@@ -49,16 +49,14 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
                          .alias("percent"))
 
 
-def cluster_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, dominant offence, mean severity, arrest rate and risk per deployed cluster."""
-    cents = centroids(cluster_models(spark, data_dir), preset.DEPLOYED_VERSION, "geographic")
-    lab = geo_labelled(spark, data_dir, ["primary_type", "arrest"])
-    scored = with_severity(lab, severity_scale(spark, data_dir))
+def risk_profile(lab: DataFrame, scale: DataFrame, cluster_ids: list[int]) -> DataFrame:
+    """Size, dominant offence, mean severity, arrest rate and risk of each of ``cluster_ids``."""
+    scored = with_severity(lab, scale)
     stats = scored.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("severity").alias("sev"),
         F.avg(coerce_flag(F.col("arrest")).cast("double")).alias("rate"))
     dom = _mode(scored, "cluster_id", "primary_type", "dominant_type")
-    ids = spark.createDataFrame([(cid,) for cid, _ in cents], "cluster_id int")
+    ids = lab.sparkSession.createDataFrame([(cid,) for cid in cluster_ids], "cluster_id int")
     out = ids.join(stats, "cluster_id", "left").join(dom, "cluster_id", "left")
     sev = F.coalesce(F.col("sev"), F.lit(0.0))
     return out.select(
@@ -69,6 +67,13 @@ def cluster_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(sev >= 7, "HIGH").when(sev >= 4, "MEDIUM").otherwise("LOW").alias("risk_level"))
 
 
+def cluster_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk profile of every cluster of the deployed geographic model."""
+    cents = centroids(cluster_models(spark, data_dir), preset.DEPLOYED_VERSION, "geographic")
+    return risk_profile(geo_labelled(spark, data_dir, ["primary_type", "arrest"]),
+                        severity_scale(spark, data_dir), [cid for cid, _ in cents])
+
+
 def explore_hotspots(lab: DataFrame, primary_type: str | None = None) -> DataFrame:
     if primary_type is not None:
         lab = lab.where(F.col("primary_type") == primary_type)
