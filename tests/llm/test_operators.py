@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +152,19 @@ def test_tokens_equal_the_library(spark, docs, vocabulary, tmp_path):
     assert sorted(map(tuple, back)) == want
 
 
+def test_token_pieces_join_like_whole_texts(vocabulary):
+    """Made-up mixtures of letters, marks, accents, blanks and special strings, some of them broken."""
+    parts = ["a", "Be", "'s", "'", ".", ",", "?!", ";", "é", "Ç", "İ", "\u0301", "\u0958", "ß", "1", "²", " ", "\n", "\x85", "\xa0", "\x1c",
+             "<|endoftext|>", "<|", "|>", "endoftext", "中", "\u1100", "\u1161", "🙂", "'RE"]
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(20_000)] + [None]
+    machine = tokens.Transducer(vocabulary)
+    ids, first = machine.ids(pa.array(texts))
+    want = [x.ids for x in machine.tokenizer.encode_batch([x or "" for x in texts], add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == want
+    assert machine.counts(pa.array(texts)).tolist() == [*map(len, want)]
+
+
 def test_damaged_records_are_noticed():
     import io
 
