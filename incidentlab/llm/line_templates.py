@@ -19,63 +19,76 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 2,
     Among the lines of one leaf, a word that stands at its place in `min_docs` documents is fixed, and
     any other is a variable field; digits always are. A line's template is its leaf with the fixed words
     in place. Lines under `min_words` words, and those with a smaller part of fixed words than
-    `fixed_share`, have no template and stay.
+    `fixed_share`, have no template and stay. So do lines in leaves of fewer documents, whose words
+    aren't counted.
 
     Copies of a document count as documents, so remove exact copies first where their text should stay.
     A null text has no lines; a blank line stays and isn't counted; repeated rows count each. Returns
     the number of lines with words, the numbers (from 0, by line breaks) of removed lines and the text left.
     """
     def parse(texts):
-        """Words, where their lines begin among them, and keys for each word's place in its leaf."""
+        """Word hashes, and for each line its first word, size, leaf, text and number in the text."""
         words = hash_words(texts, fold_case=True, fold_digits=True)
         data, offsets = text_buffer(texts)
-        breaks = np.cumsum(data == 10)
-        line = np.concatenate([[0], breaks])[words.starts]
+        breaks = np.concatenate([[0], np.cumsum(data == 10)])
+        line = breaks[words.starts]
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
         new = np.ones(len(line), bool)
         new[1:] = (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])
-        first = np.append(np.flatnonzero(new), len(line))
-        size = np.diff(first)
-        leaf = mix(rolling(words.hashes, first[:-1], first[:-1] + np.minimum(size, leading)) + size.astype(np.uint64))
-        place = np.arange(len(line)) - np.repeat(first[:-1], size)
-        spots = mix(words.hashes ^ mix(np.repeat(leaf, size) + place.astype(np.uint64)))
-        start = np.concatenate([[0], breaks])[offsets[:-1]]
-        return spots, leaf, first, owner[first[:-1]], line[first[:-1]] - start[owner[first[:-1]]]
+        first = np.flatnonzero(new)
+        size, owner = np.diff(np.append(first, len(line))), owner[first]
+        leaf = mix(rolling(words.hashes, first, first + np.minimum(size, leading)) + size.astype(np.uint64))
+        return words.hashes, first, size, leaf, owner, line[first] - breaks[offsets[:-1]][owner]
 
     def once(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """Where each key stands first in its document."""
+        """Each document's distinct keys."""
         order = np.lexsort((keys, owner))
+        keys, owner = keys[order], owner[order]
         new = np.ones(len(keys), bool)
-        new[1:] = (keys[order][1:] != keys[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-        return order[new]
-
-    def spot_keys(table: pa.Table) -> np.ndarray:
-        spots, _, first, owner, _ = parse(table.column("text"))
-        return spots[once(spots, np.repeat(owner, np.diff(first)))]
-
-    def look_up(keys: np.ndarray, owner: np.ndarray, answers: pa.Table, question: int) -> np.ndarray:
-        """Documents with each key; what was asked is each document's distinct keys."""
-        asked = np.sort(keys[once(keys, owner)])
-        return totals(asked, answers, question)[np.searchsorted(asked, keys)]
-
-    def templates(texts, answers):
-        spots, leaf, first, owner, number = parse(texts)
-        size = np.diff(first)
-        fixed = look_up(spots, np.repeat(owner, size), answers, 0) >= min_docs
+        new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+        return keys[new]
+
+    def leaf_keys(table: pa.Table) -> np.ndarray:
+        _, _, size, leaf, owner, _ = parse(table.column("text"))
+        return once(leaf[size >= min_words], owner[size >= min_words])
+
+    def spots(parsed, answers):
+        """The lines in leaves of enough documents, and a key for each of their words at its place."""
+        hashes, first, size, leaf, _, _ = parsed
+        lines = np.flatnonzero(size >= min_words)
+        lines = lines[totals(leaf[lines], answers, 0) >= min_docs]
+        size = size[lines]
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        words = hashes[np.repeat(first[lines], size) + place]
+        return lines, mix(words ^ mix(np.repeat(leaf[lines], size) + place.astype(np.uint64)))
+
+    def spot_keys(table: pa.Table, answers: pa.Table) -> np.ndarray:
+        parsed = parse(table.column("text"))
+        lines, keys = spots(parsed, answers)
+        return once(keys, np.repeat(parsed[4][lines], parsed[2][lines]))
+
+    def templates(parsed, answers):
+        """The lines with enough fixed words, and their templates."""
+        lines, keys = spots(parsed, answers)
+        size = parsed[2][lines]
+        fixed = totals(keys, answers, 1) >= min_docs
+        ends = np.cumsum(size)
         sums = np.concatenate([[0], np.cumsum(fixed)])
-        words = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(fixed, spots, np.uint64(0)))])
-        keys = mix(leaf ^ mix(words[first[1:]] - words[first[:-1]]))
-        enough = (size >= min_words) & (sums[first[1:]] - sums[first[:-1]] >= fixed_share * size)
-        return keys, enough, owner, number
+        words = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(fixed, keys, np.uint64(0)))])
+        enough = sums[ends] - sums[ends - size] >= fixed_share * size
+        return lines[enough], mix(parsed[3][lines] ^ mix(words[ends] - words[ends - size]))[enough]
 
     def template_keys(table: pa.Table, answers: pa.Table) -> np.ndarray:
-        keys, enough, owner, _ = templates(table.column("text"), answers)
-        return keys[enough][once(keys[enough], owner[enough])]
+        parsed = parse(table.column("text"))
+        lines, keys = templates(parsed, answers)
+        return once(keys, parsed[4][lines])
 
     def drop(table: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, enough, owner, number = templates(table.column("text"), answers)
-        gone = enough.copy()
-        gone[enough] = look_up(keys[enough], owner[enough], answers, 1) >= min_docs
+        parsed = parse(table.column("text"))
+        owner, number = parsed[4:]
+        lines, keys = templates(parsed, answers)
+        gone = np.zeros(len(owner), bool)
+        gone[lines[totals(keys, answers, 2) >= min_docs]] = True
         cuts = np.searchsorted(owner, np.arange(len(table) + 1))
         removed = [number[a:b][gone[a:b]] for a, b in zip(cuts[:-1], cuts[1:])]
         kept = []
@@ -89,5 +102,6 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 2,
         })
 
     blocks = into_blocks(docs)
-    spots = blocks.count(spot_keys, rough=True)
-    return blocks.visit(drop, SCHEMA, spots.unionAll(blocks.count(template_keys, spots, question=1)))
+    known = blocks.count(leaf_keys, rough=True)
+    known = known.unionAll(blocks.count(spot_keys, known, question=1))
+    return blocks.visit(drop, SCHEMA, known.unionAll(blocks.count(template_keys, known, question=2)))
