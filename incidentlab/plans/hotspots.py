@@ -49,6 +49,26 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
                          .alias("percent"))
 
 
+def cluster_drift_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Each deployed cluster's share of incidents by month, with an alert where it moved by more than ``threshold``.
+
+    A month is compared with the calendar month before it, and left out if that has no incidents.
+    """
+    ids = [i for i, _ in centroids(cluster_models(spark, data_dir), preset.DEPLOYED_VERSION, "geographic")]
+    cells = geo_labelled(spark, data_dir, []).groupBy(
+        F.trunc("incident_ts", "month").alias("month"), "cluster_id").agg(F.count("*").alias("n"))
+    months = cells.groupBy("month").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("cluster_id", "n"))).alias("held"))
+    before = months.select(F.add_months("month", 1).alias("month"), F.col("total").alias("total_before"),
+                           F.col("held").alias("held_before"))
+    rows = months.join(before, "month").withColumn("cluster_id", F.explode(F.array(*map(F.lit, ids))))
+    count = lambda held: F.coalesce(F.try_element_at(held, F.col("cluster_id")), F.lit(0))
+    rows = rows.select("month", "cluster_id", count("held").alias("n"), (count("held") / F.col("total")).alias("share"),
+                       (count("held_before") / F.col("total_before")).alias("previous_share"))
+    change = F.col("share") - F.col("previous_share")
+    return rows.withColumn("change", change).withColumn("alert", F.abs("change") > threshold)
+
+
 def risk_profile(lab: DataFrame, scale: DataFrame, cluster_ids: list[int]) -> DataFrame:
     """Size, dominant offence, mean severity, arrest rate and risk of each of ``cluster_ids``."""
     scored = with_severity(lab, scale)
@@ -220,6 +240,15 @@ CLUSTER_SIZES_SQL = with_incidents(_GEO_LABELS + """
 SELECT cluster_id, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS percent
 FROM labelled GROUP BY 1""")
 
+CLUSTER_DRIFT_ALERTS_SQL = with_incidents(_GEO_LABELS + """
+, m AS (SELECT CAST(date_trunc('month', incident_ts) AS DATE) AS month, cluster_id FROM labelled),
+grid AS (SELECT month, total, c.cluster_id FROM (SELECT month, count(*) AS total FROM m GROUP BY 1), cents c),
+shares AS (SELECT g.month, g.cluster_id, count(m.month) AS n, count(m.month) / any_value(g.total) AS share
+           FROM grid g LEFT JOIN m ON g.month = m.month AND g.cluster_id = m.cluster_id GROUP BY 1, 2)
+SELECT a.month, a.cluster_id, a.n, a.share, b.share AS previous_share, a.share - b.share AS change,
+       abs(a.share - b.share) > 0.05 AS alert
+FROM shares a JOIN shares b ON a.cluster_id = b.cluster_id AND a.month = b.month + INTERVAL 1 MONTH""")
+
 CLUSTER_RISK_PROFILE_SQL = with_incidents(_GEO_LABELS + """
 , s AS (SELECT l.cluster_id, count(*) AS n, avg(coalesce(sc.score, 2)) AS sev,
         avg(CAST(l.arrest_flag AS DOUBLE)) AS rate
