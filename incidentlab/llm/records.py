@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from incidentlab.llm.tokens import Transducer, slices
+from incidentlab.llm.tokens import slices, transducer
 
 INDEX = "doc_id bigint, file string, part int, place long, offset bigint, length bigint, n_tokens bigint"
 NO_ID = -(2**63)
@@ -57,7 +57,7 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 1
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, store, place = Transducer(vocabulary), None, 0
+        machine, store, place = transducer(vocabulary), None, 0
         width = "<u2" if machine.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4"
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}-{width[1:]}.rec"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,12 @@ class Transducer:
         return ids[source], sums[first]
 
 
+@lru_cache(maxsize=2)
+def transducer(path: str) -> Transducer:
+    """The machine for a vocabulary, loaded once for all tasks that a Python worker runs."""
+    return Transducer(path)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
     """Bytes and tokens of every whole text, and whether it has more than `limit` tokens.
 
@@ -118,7 +125,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = Transducer(vocabulary)
+        machine = transducer(vocabulary)
         for part in slices(batches):
             tokens = machine.counts(part.column("text"))
             yield pa.RecordBatch.from_pydict({
