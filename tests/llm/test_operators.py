@@ -223,3 +223,25 @@ def test_classifier_learns_quality_from_other_rows(spark, texts, empty):
     blind = quality_classifier.score_quality(table, table.select("doc_id", "quality").limit(0), F.lit(True))
     assert {r.score for r in blind.collect()} == {0.5}
     assert quality_classifier.score_quality(empty, table.select("doc_id", "quality"), F.lit(True)).count() == 0
+
+
+def test_classifier_tells_texts_apart_by_their_words(spark):
+    """Made-up texts, all in plain lower case without repeated words: only the words themselves differ."""
+    random.seed(3)
+    kinds = [["".join(random.choices("abcdefgh", k=6)) for _ in range(60)] for _ in range(2)]
+    rows = [(i, " ".join(random.sample(kinds[i % 2], 30)), i % 2) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    got = quality_classifier.score_quality(table, table.select("doc_id", "quality"), F.col("doc_id") % 5 != 0).collect()
+    held = [(r.score, r.doc_id % 2) for r in got if r.doc_id % 5 == 0]
+    assert min(s for s, q in held if q) > 0.5 > max(s for s, q in held if not q)
+
+
+def test_word_vectors_add_up_their_neighbours(spark):
+    texts = ["red fox ran", "Fox ran off", None, "alone"]
+    table = quality_classifier.index_vectors()
+    vectors = quality_classifier.word_vectors(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), table)
+    red, fox, ran, off, alone = quality_classifier.hash_words(pa.array(["red fox ran off alone"])).hashes[:, None]
+    index = lambda word: table[quality_classifier._slot(word)][0]
+    expected = index(red) + 2 * index(ran) + index(off)
+    assert np.allclose(vectors[quality_classifier._row(fox)][0], expected / np.linalg.norm(expected), atol=1e-6)
+    assert not vectors[quality_classifier._row(alone)].any()
