@@ -33,17 +33,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_byt
     for in several passes, each with the automaton of one part.
 
     Null or wordless texts have no words and no hits, and such items match nothing. Items that share an
-    id count once. Repeated documents are scanned each; other columns are ignored.
+    id count once. Passages of an item without an id are hits like any other; only the list of items, and
+    their number, leaves it out. Repeated documents are scanned each; other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id IS NOT NULL")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // part_bytes)
     found = docs.select("doc_id", "text", F.lit(0).cast("bigint").alias("n_words"),
                         F.lit(None).cast(f"array<{SPAN}>").alias("spans"), F.lit(None).cast("array<string>").alias("items"))
     for part in range(parts):
         sources = defaultdict(set)
-        for row in items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toLocalIterator():
+        for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toLocalIterator():
             for passage in item_windows(row.text, window):
-                sources[passage].add(row.item_id)
+                sources[passage].update([] if row.item_id is None else [row.item_id])
         found = found.mapInArrow(_scanner({k: sorted(v) for k, v in sources.items()}), SCHEMA)
     return found.select(
         "doc_id", "n_words", F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"]).alias("n_hit"),

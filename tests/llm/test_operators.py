@@ -127,6 +127,14 @@ def test_benchmark_passages_are_found_in_place(spark, docs, texts, empty):
     assert decontaminate.find_leaks(empty, benchmark).count() == 0
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "so one two three four"), (2, "five six"), (3, "seven")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(None, "two three"), (None, "five"), (7, "five six"), (None, None)], "item_id bigint, text string")
+    for part_bytes in (1 << 20, 5):
+        got = {r.doc_id: (r.n_hit, r.n_items, r.contaminated) for r in decontaminate.find_leaks(docs, benchmark, part_bytes=part_bytes).collect()}
+        assert got == {1: (2, 0, True), 2: (2, 1, True), 3: (0, 0, False)}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
