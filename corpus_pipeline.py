@@ -35,14 +35,14 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, twice at most; no document is left out."""
-    return mixture.mix_sources(docs).select(*docs.columns)
+    """Repeat documents of small sources, twice at most, and add each copy's place; no document is left out."""
+    return mixture.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token records in order of ids, and return what they hold as read back."""
+    """Write token records in order of their places in the mixture, and return what they hold as read back."""
     folder = new_folder(spark, "pipeline_records")
-    return records.read_records(records.write_records(docs, folder, tokens.vocabulary_file(VOCABULARY)), folder)
+    return records.read_records(records.write_records(docs, folder, tokens.vocabulary_file(VOCABULARY), order_by="place"), folder)
 
 
 STAGES = [

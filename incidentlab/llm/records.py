@@ -48,12 +48,12 @@ def unframe(stream) -> Iterator[bytes]:
         yield body[:size]
 
 
-def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 1) -> DataFrame:
-    """Encode every whole text, append `end_id`, and write records in ascending order of doc_id.
+def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 1, order_by: str = "doc_id") -> DataFrame:
+    """Encode every whole text, append `end_id`, and write records in ascending order of doc_id or another column.
 
-    Files go to `folder`, one or none for each range of ids, under a name that a retried task never
+    Files go to `folder`, one or none for each range of that order, under a name that a retried task never
     takes again; only the index says which files count. A null text gives just the end id, a null
-    doc_id comes first, repeated ids stand side by side. Returns the index as it was written.
+    comes first in the order, equal values stand side by side by doc_id. Returns the index as it was written.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,7 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 1
             store.close()
 
     _make_folder(folder)
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text", F.col(order_by).alias("_order")).repartitionByRange("_order").sortWithinPartitions("_order", "doc_id")
     ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")
 

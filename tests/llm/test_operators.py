@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from incidentlab.llm import (
     byte_dedup, decontaminate, line_templates, mixture, near_duplicates, quality_classifier, quality_rules, records, substring_dedup, tokens,
 )
@@ -219,6 +220,17 @@ def test_mixture_keeps_weights_and_documents(docs, empty):
     assert mixture.mix_sources(empty).count() == 0
 
 
+def test_pipeline_records_follow_the_mixture(spark, vocabulary, tmp_path):
+    """Ids run by source, so records in order of ids would hold one source after the other."""
+    docs = spark.createDataFrame([(i, f"text {i}", "large" if i < 80 else "small") for i in range(100)], "doc_id bigint, text string, source string")
+    mixed = str(tmp_path / "mixed")
+    corpus_pipeline.mix(spark, docs, "").write.parquet(mixed)
+    expected = [r.doc_id for r in spark.read.parquet(mixed).orderBy("place", "doc_id").collect()]
+    got = [r.doc_id for r in corpus_pipeline.encode(spark, spark.read.parquet(mixed), "").orderBy("start").collect()]
+    assert got == expected and len(got) > 100
+    assert 0 < sum(i >= 80 for i in got[: len(got) // 2]) < sum(i >= 80 for i in got)
+
+
 def test_classifier_learns_quality_from_other_rows(spark, texts, empty):
     random.seed(2)
     good = [t for t in texts if t and len(t.split()) > 20 and "ab ab" not in t]
