@@ -26,6 +26,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 2,
     A null text has no lines; a blank line stays and isn't counted; repeated rows count each. Returns
     the number of lines with words, the numbers (from 0, by line breaks) of removed lines and the text left.
     """
+    blocks = into_blocks(docs, highest=min_docs)
+    width = blocks.width
+
     def parse(texts):
         """Word hashes, and for each line its first word, size, leaf, text and number in the text."""
         words = hash_words(texts, fold_case=True, fold_digits=True)
@@ -56,7 +59,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 2,
         """The lines in leaves of enough documents, and a key for each of their words at its place."""
         hashes, first, size, leaf, _, _ = parsed
         lines = np.flatnonzero(size >= min_words)
-        lines = lines[totals(leaf[lines], answers, 0) >= min_docs]
+        lines = lines[totals(leaf[lines], answers, 0, width) >= min_docs]
         size = size[lines]
         place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         words = hashes[np.repeat(first[lines], size) + place]
@@ -71,7 +74,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 2,
         """The lines with enough fixed words, and their templates."""
         lines, keys = spots(parsed, answers)
         size = parsed[2][lines]
-        fixed = totals(keys, answers, 1) >= min_docs
+        fixed = totals(keys, answers, 1, width) >= min_docs
         ends = np.cumsum(size)
         sums = np.concatenate([[0], np.cumsum(fixed)])
         words = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(fixed, keys, np.uint64(0)))])
@@ -88,7 +91,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 2,
         owner, number = parsed[4:]
         lines, keys = templates(parsed, answers)
         gone = np.zeros(len(owner), bool)
-        gone[lines[totals(keys, answers, 2) >= min_docs]] = True
+        gone[lines[totals(keys, answers, 2, width) >= min_docs]] = True
         cuts = np.searchsorted(owner, np.arange(len(table) + 1))
         removed = [number[a:b][gone[a:b]] for a, b in zip(cuts[:-1], cuts[1:])]
         kept = []
@@ -101,7 +104,6 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, leading: int = 2,
             "removed": pa.array([x.astype(np.int32) for x in removed], pa.list_(pa.int32())), "kept_text": pa.array(kept, pa.string()),
         })
 
-    blocks = into_blocks(docs)
     known = blocks.count(leaf_keys, rough=True)
     known = known.unionAll(blocks.count(spot_keys, known, question=1))
     return blocks.visit(drop, SCHEMA, known.unionAll(blocks.count(template_keys, known, question=2)))

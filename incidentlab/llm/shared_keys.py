@@ -2,7 +2,7 @@
 
 Documents are dealt to blocks of a few megabytes. Each block sends its distinct keys, packed
 into one binary row for each range of keys; a range adds up what all blocks sent and answers
-every block with one byte per key. A key that a third of all documents holds is therefore
+every block with one byte per key (four for high counts). A key that a third of all documents holds is therefore
 sent once by each block, whatever its frequency, and no range grows with it.
 
 The texts are shuffled once: every later question to the same blocks reuses that exchange.
@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-#: Counts are kept up to this value.
+#: Counts are kept up to this value, unless a caller needs higher ones.
 MOST = 255
 #: Least text, in bytes, behind the keys that a block sends to one range.
 ROW_BYTES = 1 << 10
@@ -30,10 +30,11 @@ ANSWER = "question int, block int, span int, counts binary"
 
 @dataclass
 class Blocks:
-    """Rows of a corpus with the number of their block, and how many ranges of keys to use."""
+    """Rows of a corpus with the number of their block, how many ranges of keys to use, and the type that holds a count."""
 
     rows: DataFrame
     ranges: int
+    width: type = np.uint8
 
     def count(self, keys_of: Callable[..., np.ndarray], answers: DataFrame | None = None, question: int = 0,
               rough: bool = False) -> DataFrame:
@@ -45,11 +46,12 @@ class Blocks:
         none too low, which is enough to rule keys out.
         """
         ranges, kind = self.ranges, np.uint32 if rough else np.uint64
+        width, most = self.width, np.iinfo(self.width).max
 
         def pack(table: pa.Table, *earlier: pa.Table) -> pa.Table:
             keys, counts = np.unique(keys_of(table, *earlier), return_counts=True)
             cuts = np.append(np.searchsorted(keys, _edges(ranges)), len(keys))
-            counts = np.minimum(counts, MOST).astype(np.uint8)
+            counts = np.minimum(counts, most).astype(width)
             if rough:
                 keys = (keys * np.uint64(ranges) >> np.uint64(32)).astype(np.uint32)
             full = np.flatnonzero(np.diff(cuts))
@@ -63,9 +65,9 @@ class Blocks:
 
         def add_up(table: pa.Table) -> pa.Table:
             sent = [np.frombuffer(x.as_py(), kind) for x in table.column("keys")]
-            counts = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in table.column("counts")])
+            counts = np.concatenate([np.frombuffer(x.as_py(), width) for x in table.column("counts")])
             _, group = np.unique(np.concatenate(sent), return_inverse=True)
-            total = np.minimum(np.bincount(group, counts), MOST).astype(np.uint8)[group]
+            total = np.minimum(np.bincount(group, counts), most).astype(width)[group]
             cuts = np.cumsum([0, *map(len, sent)])
             return pa.table({
                 "question": pa.array(np.full(len(table), question, np.int32)),
@@ -89,24 +91,25 @@ def _edges(ranges: int) -> np.ndarray:
     return np.array([i * 2**64 // ranges for i in range(ranges)], np.uint64)
 
 
-def totals(keys: np.ndarray, answers: pa.Table, question: int = 0) -> np.ndarray:
+def totals(keys: np.ndarray, answers: pa.Table, question: int = 0, width: type = np.uint8) -> np.ndarray:
     """The corpus-wide count of each of a block's keys, from the answers to the same question."""
     if not len(keys):
-        return np.zeros(0, np.uint8)
+        return np.zeros(0, width)
     own = answers.filter(pc.equal(answers.column("question"), question)).sort_by("span")
-    counts = np.frombuffer(b"".join(x.as_py() for x in own.column("counts")), np.uint8)
+    counts = np.frombuffer(b"".join(x.as_py() for x in own.column("counts")), width)
     _, group = np.unique(keys, return_inverse=True)
     return counts[group]
 
 
-def into_blocks(docs: DataFrame, block_bytes: int = 1 << 20, range_bytes: int = 8 << 20) -> Blocks:
+def into_blocks(docs: DataFrame, block_bytes: int = 1 << 20, range_bytes: int = 8 << 20, highest: int = MOST) -> Blocks:
     """Deal (doc_id, text) rows to blocks by a hash; repeated rows may share a block.
 
-    Both parameters are bytes of text. The number of ranges follows from the corpus, and blocks grow
-    with it, so that a packed row always holds a fair number of keys and rows grow with the input.
+    `block_bytes` and `range_bytes` are bytes of text; counts up to `highest` are told apart. The number
+    of ranges follows from the corpus, and blocks grow with it, so that a packed row always holds a fair
+    number of keys and rows grow with the input.
     """
     rows = docs.select("doc_id", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     ranges = -(-size // range_bytes)
     blocks = -(-size // max(block_bytes, ROW_BYTES * ranges))
-    return Blocks(rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")), ranges)
+    return Blocks(rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")), ranges, np.uint8 if highest <= MOST else np.uint32)

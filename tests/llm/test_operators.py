@@ -207,6 +207,12 @@ def test_recurring_lines_with_variable_fields_go(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_lines_of_more_than_255_documents_go(spark):
+    docs = spark.createDataFrame([(i, "all rights reserved here") for i in range(300)], "doc_id bigint, text string")
+    removed = lambda least: {r.n_removed for r in line_templates.drop_recurring_lines(docs, min_docs=least).collect()}
+    assert removed(300) == {1} and removed(301) == {0}
+
+
 def test_mixture_keeps_weights_and_documents(docs, empty):
     size = F.lit(10)
     mixed = mixture.mix_sources(docs, max_repeats=1.5, tokens=size, block_rows=4)
