@@ -16,7 +16,7 @@ from incidentlab.llm.tokens import slices
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 SPAN = "struct<start:int,stop:int,first_byte:bigint,last_byte:bigint>"
-SCHEMA = f"doc_id bigint, text string, n_words bigint, spans array<{SPAN}>, items array<string>"
+FOUND = {"n_words": "bigint", "spans": f"array<{SPAN}>", "items": "array<string>"}
 
 
 def item_windows(text: str | None, size: int) -> set[bytes]:
@@ -36,20 +36,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_byt
     id count once. Passages of an item without an id are hits like any other; only the list of items, and
     their number, leaves it out. Repeated documents are scanned each; other columns are ignored.
     """
+    found = _scanned(docs.select("doc_id", "text"), benchmark, window, part_bytes)
+    return found.select(
+        "doc_id", "n_words", F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"]).alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"), F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"), "spans")
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 32 << 20) -> DataFrame:
+    """The documents that no benchmark window hits, with all their columns.
+
+    Each row is judged by its own text, so that rows without an id or with the same id don't decide about each
+    other. Rows without text stay. An empty benchmark drops nothing.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    clean = _scanned(docs.select(others, "text"), benchmark, window, part_bytes).where(F.size("spans") == 0)
+    return clean.select("others.*", "text").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def _scanned(rows: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
+    """Add the columns of FOUND to rows with a text."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // part_bytes)
-    found = docs.select("doc_id", "text", F.lit(0).cast("bigint").alias("n_words"),
-                        F.lit(None).cast(f"array<{SPAN}>").alias("spans"), F.lit(None).cast("array<string>").alias("items"))
+    found = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in FOUND.items()})
     for part in range(parts):
         sources = defaultdict(set)
         for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toLocalIterator():
             for passage in item_windows(row.text, window):
                 sources[passage].update([] if row.item_id is None else [row.item_id])
-        found = found.mapInArrow(_scanner({k: sorted(v) for k, v in sources.items()}), SCHEMA)
-    return found.select(
-        "doc_id", "n_words", F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"]).alias("n_hit"),
-        F.size("items").cast("bigint").alias("n_items"), F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"),
-        (F.size("spans") > 0).alias("contaminated"), "spans")
+        found = found.mapInArrow(_scanner({k: sorted(v) for k, v in sources.items()}), found.schema)
+    return found
 
 
 def _scanner(sources: dict[bytes, list[str]]):
@@ -68,11 +84,12 @@ def _scanner(sources: dict[bytes, list[str]]):
                 counts.append(len(words))
                 items.append(sorted({x for _, (_, ids) in hits for x in ids} | set(old_items or ())))
                 spans.append(_spans(folded, line, hits, old_spans or ()) if hits or old_spans else [])
+            kept = [c for c in part.schema.names if c not in FOUND]
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), part.column("text"), pa.array(counts, pa.int64()),
+                *map(part.column, kept), pa.array(counts, pa.int64()),
                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("first_byte", pa.int64()), ("last_byte", pa.int64())]))),
                 pa.array(items, pa.list_(pa.string())),
-            ], ["doc_id", "text", "n_words", "spans", "items"])
+            ], [*kept, *FOUND])
 
     return scan
 

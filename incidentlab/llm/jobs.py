@@ -5,16 +5,16 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from incidentlab.llm import (
-    byte_dedup, decontaminate, line_templates as templates, mixture, near_duplicates as near, quality_classifier, quality_rules, records, substring_dedup,
-    tokens,
+    byte_dedup, chat, decontaminate, fill_in_middle, importance, line_templates as templates, mixture, near_duplicates as near, quality_classifier,
+    quality_rules, records, substring_dedup, tokens,
 )
 from incidentlab.session import shared_root
 from incidentlab.sources.tables import read_table
 
-VOCABULARY = "word_bpe_49k.json"
+VOCABULARY, EXACT_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
 def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,33 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and score of each document by its likeness to the benchmark items, and ranks of the twentieth that is drawn."""
+    return importance.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, sizes and digest of each document's fill-in-the-middle example, and of the text restored from it."""
+    examples = fill_in_middle.restore_texts(fill_in_middle.to_examples(read_table(spark, data_dir, "documents")))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output").alias("output_sha256"), digest("restored").alias("restored_sha256"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations with a mask of the assistant's tokens, and report sizes and digests of what is read back."""
+    vocabulary = tokens.vocabulary_file(EXACT_VOCABULARY)
+    back = chat.read_conversations(chat.format_conversations(turns, vocabulary), vocabulary)
+    lines = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
+    learnt = F.array_join("learnt", "")
+    return back.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), digest(lines).alias("turns_sha256"),
+        F.length(learnt).cast("bigint").alias("loss_chars"), digest(learnt).alias("loss_sha256"), F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def digest(text: Column | str) -> Column:
+    """SHA-256 of a text's UTF-8 bytes."""
+    return F.sha2(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"), 256)
+
+
 def new_folder(spark: SparkSession, job: str) -> str:
     """The URI of a folder that only this run uses, in the storage that all executors share."""
     root = re.sub("^(file:)?/+", "file:///", shared_root(spark))
