@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,12 +187,15 @@ def schema_check(spark: SparkSession, data_dir: str, min_rows: int = preset.MIN_
     return ingest.schema_checks(spark, incident_reports(spark, data_dir), min_rows=min_rows)
 
 
-def incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed incident table (partitioned by incident year and month) plus quarantine."""
+def incident_ingest(spark: SparkSession, data_dir: str, min_rows: int = 1) -> DataFrame:
+    """Typed incident table (partitioned by incident year and month) plus quarantine.
+
+    Stops before writing anything when a required column is missing or there are fewer than ``min_rows`` rows.
+    """
     raw = ingest.normalize_columns(incident_reports(spark, data_dir))
-    failed = ingest.schema_checks(spark, raw, min_rows=0).where(~F.col("passed"))
-    if failed.limit(1).count():
-        raise ValueError("incident export fails the schema check")
+    failed = ingest.schema_checks(spark, raw, min_rows=min_rows).where(~F.col("passed")).collect()
+    if failed:
+        raise ValueError("incident export fails the schema check: " + "; ".join(f"{r['check']} ({r.detail})" for r in failed))
     accepted, quarantined = ingest.ingest(raw)
     paths = ingest.write_typed(accepted, quarantined, job_folder(spark, "incident_ingest"))
     out = spark.read.parquet(paths["table"])
@@ -243,15 +248,21 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule violations of the cleaned table; fails only on box violations."""
-    clean = incident_cleaning(spark, data_dir)
-    report = quality.validate_clean(clean)
-    bad_box = report.where(F.col("rule").isin("lat_in_box", "lon_in_box") & ~F.col("passed"))
-    if bad_box.count():
-        raise RuntimeError("cleaned incidents fall outside the city box")
+    """Rule violations of the cleaned table; box violations fail, others only warn."""
+    report = quality.validate_clean(incident_cleaning(spark, data_dir))
+    require_rules(report, ("lat_in_box", "lon_in_box"))
     return report
 
 
+def require_rules(report: DataFrame, strict: tuple[str, ...]) -> None:
+    """Fail when a rule in ``strict`` is broken, and warn about every other broken rule."""
+    broken = {r.rule: r.violations for r in report.where(~F.col("passed")).collect()}
+    if fatal := sorted(broken.keys() & set(strict)):
+        raise RuntimeError(f"broken rules: {', '.join(fatal)}")
+    for rule, n in broken.items():
+        warnings.warn(f"rule {rule} is broken by {n} rows", stacklevel=3)
+
+
 def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invariants of the feature table: unit circle, ranges, severity, no nulls."""
     feats = feature_build(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from incidentlab.functions import coerce_flag, parse_incident_time
 from incidentlab.operators.incidents_sql import parse_sql
 from incidentlab.session import job_folder
+from incidentlab.sources.csv_folder import read_csv_lines
 from incidentlab.sources.deliveries import read_deliveries
 from incidentlab.sources.ingest import write_typed
 from incidentlab.sources.tables import incident_reports, read_table
@@ -28,6 +29,16 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.groupBy("delivery_file", "reason").agg(F.count("*").alias("records"))
 
 
+def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all CSV files under a folder as one typed incident table, and the records that can't be read, with counts, beside it.
+
+    Files may be plain or gzip, differ in column order and in how they write names, and have line breaks in quoted fields.
+    """
+    accepted, quarantined = read_deliveries(read_csv_lines(spark, folder))
+    paths = write_typed(accepted, quarantined, job_folder(spark, "load_csv_folder"))
+    return spark.read.parquet(paths["table"])
+
+
 def arrest_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which a record's arrest status stayed the same over its revisions; the last one is open."""
     revisions = incident_reports(spark, data_dir).select(

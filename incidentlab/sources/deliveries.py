@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from incidentlab import preset
 from incidentlab.functions import nan_to_null, parse_incident_time
 from incidentlab.operators.lookup import small_side
+from incidentlab.sources.csv_folder import n_quotes
 from incidentlab.sources.ingest import typed
 
-# A comma, then quoted sections and other text up to the next comma outside quotes.
-FIELD = r',((?:"[^"]*"|[^,"])*)'
+# A comma, then quoted sections and other text up to the next comma outside quotes. Possessive, as fields can be long.
+FIELD = r',((?:"[^"]*+"|[^,"]++)*+)'
 
 
 def split_fields(line: Column) -> Column:
@@ -44,22 +45,23 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def read_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined) from rows of line_id, delivery_file, line_no and line.
+    """(accepted, quarantined) from rows of delivery_file, line_no and line, and line_id where there is one.
 
     Accepted rows have the required columns in their types, ``incident_ts`` and ``updated_ts``.
     Quarantined rows keep the line, with the first reason that applies: the number of fields
-    differs from the header's (or there is no header), or no id, case number or update time.
+    differs from the header's (or there is no header, or a quote is left open), or no id, case number or update time.
     """
+    keys = [c for c in ("line_id", "delivery_file", "line_no") if c in lines.columns]
     split = (lines.where(F.coalesce("line_no", F.lit(0)) != 1)
              .join(small_side(headers(lines)), "delivery_file", "left")
              .withColumn("fields", split_fields(F.col("line"))))
-    fits = F.coalesce(F.size("fields") == F.col("width"), F.lit(False))
+    fits = F.coalesce((F.size("fields") == F.col("width")) & (n_quotes("line") % 2 == 0), F.lit(False))
     named = split.withColumns({c: F.when(fits, F.get("fields", F.get("places", F.lit(i)) - 1))
                                for i, c in enumerate(preset.RAW_COLUMNS)})
     rows = typed(named).withColumn("reason", F.when(~fits, "field count").when(F.col("id").isNull(), "id")
                                    .when(F.col("case_number").isNull(), "case_number")
                                    .when(F.col("updated_on").isNull(), "updated_on"))
-    accepted = rows.where("reason IS NULL").select("line_id", "delivery_file", *preset.RAW_COLUMNS).withColumns({
+    accepted = rows.where("reason IS NULL").select(*keys, *preset.RAW_COLUMNS).withColumns({
         "latitude": nan_to_null(F.col("latitude")), "longitude": nan_to_null(F.col("longitude")),
         "incident_ts": parse_incident_time(F.col("date")), "updated_ts": parse_incident_time(F.col("updated_on"))})
-    return accepted, rows.where("reason IS NOT NULL").select("line_id", "delivery_file", "line_no", "line", "reason")
+    return accepted, rows.where("reason IS NOT NULL").select(*keys, "line", "reason")
