@@ -17,7 +17,7 @@ def impute_coordinates(df: DataFrame, group: str = "beat",
 
     Group medians use only rows with every coordinate present; each column is
     filled separately; the fallback median is taken after the group fill.
-    Medians are exact and computed from value counts in bucketed passes, so a
+    Medians are exact, and only values close to them are sorted, so a
     hot group's values never sit in one task.
     Adds ``imputed`` (true when any coordinate was filled).
     """
@@ -39,7 +39,7 @@ def impute_coordinates(df: DataFrame, group: str = "beat",
 
 def _stacked_medians(df: DataFrame, group: list[str], a: str, b: str, out_a: str,
                      out_b: str) -> DataFrame:
-    """Medians of two columns per group in one bucketed pass (columns stacked as a key)."""
+    """Medians of two columns per group in one pass (columns stacked as a key)."""
     long = df.select(*group, F.explode(F.array(
         F.struct(F.lit(0).alias("_k"), F.col(a).cast("double").alias("_x")),
         F.struct(F.lit(1).alias("_k"), F.col(b).cast("double").alias("_x")))).alias("kv")

@@ -9,6 +9,7 @@ from incidentlab.functions import strict_flag
 from incidentlab.operators import drift
 from incidentlab.operators.incidents import incidents
 from incidentlab.operators.incidents_sql import with_incidents
+from incidentlab.session import cut_lineage
 from incidentlab.sources.tables import incident_reports
 
 KS_FEATURES = {"latitude": "latitude", "longitude": "longitude", "hour": "hour"}
@@ -26,7 +27,7 @@ def _long(df: DataFrame, features: dict[str, str], grp: F.Column | None) -> Data
 
 def monthly_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS of latitude, longitude and hour for each 2024 month against all of 2023."""
-    inc = incidents(incident_reports(spark, data_dir), keep=["latitude", "longitude"])
+    inc = cut_lineage(incidents(incident_reports(spark, data_dir), keep=["latitude", "longitude"]).select("latitude", "longitude", "hour", "month", "event_year"))
     ref = _long(inc.where(F.col("event_year") == 2023), KS_FEATURES, None)
     cur = _long(inc.where(F.col("event_year") == 2024), KS_FEATURES, F.col("month"))
     months = spark.range(1, 13).select(F.col("id").cast("int").alias("grp"))
@@ -82,8 +83,8 @@ def drift_checks(ref: DataFrame, cur: DataFrame) -> DataFrame:
 def drift_report(spark: SparkSession, data_dir: str, ref_year: int = 2023,
                  cur_year: int = 2024) -> DataFrame:
     """Per-feature drift of one year against another, with the drifted total."""
-    inc = incidents(incident_reports(spark, data_dir),
-                    keep=["latitude", "longitude", "arrest"]).persist()
+    inc = incidents(incident_reports(spark, data_dir), keep=["latitude", "longitude", "arrest"])
+    inc = cut_lineage(inc.select("latitude", "longitude", "hour", "arrest", "event_year"))
     ref = inc.where(F.col("event_year") == ref_year)
     cur = inc.where(F.col("event_year") == cur_year)
     if ref.limit(1).count() == 0 or cur.limit(1).count() == 0:

@@ -1,5 +1,7 @@
 """Cleaning jobs against their DuckDB statements, plus hand-built edge cases."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +111,21 @@ def test_grouped_median_matches_exact(spark):
     assert abs(whole - float(np.median([v for _, v in rows if v is not None]))) < 1e-12
 
 
+def test_order_statistics_of_skewed_groups(spark):
+    """Small groups, ties, and a large group whose values lie close together but for far outliers."""
+    from incidentlab.operators.order_stats import grouped_median, grouped_percentile_disc
+
+    rng = np.random.default_rng(5)
+    groups = {n: np.round(rng.normal(0, 1, n), 1) for n in [*range(1, 40), 399, 400, 5001, 12_000]}
+    groups[60_000] = np.concatenate([rng.normal(41.88, 1e-6, 59_990), [1e300, -1e300] * 5])
+    rows = pd.DataFrame({"g": np.repeat([*groups], [*map(len, groups.values())]), "v": np.concatenate([*groups.values()])})
+    df = spark.createDataFrame(rows).repartition(7)
+    assert {r.g: r.m for r in grouped_median(df, ["g"], "v", "m").collect()} == {g: float(np.median(v)) for g, v in groups.items()}
+    for percent in (0, 5, 95, 100):
+        got = {r.g: r.p for r in grouped_percentile_disc(df, ["g"], "v", percent, "p").collect()}
+        assert got == {g: np.sort(v)[max(-(-percent * len(v) // 100), 1) - 1] for g, v in groups.items()}
+
+
 def test_grouped_percentile_disc(spark):
     import math
     from incidentlab.operators.order_stats import grouped_percentile_disc

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from incidentlab.operators import drift
+from incidentlab.operators.order_stats import RANGES, with_ranges
 from incidentlab.plans import drift as d
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
@@ -40,6 +41,21 @@ def test_ks_matches_brute_force(spark, shift, n_a, n_b):
     assert row["drift"] == (shift > 0)
 
 
+def test_ks_of_many_groups_with_a_far_outlier(spark):
+    """Nearly all values lie close together, so ranges of equal width would hold them all in one."""
+    rng = np.random.default_rng(4)
+    ref = np.concatenate([np.round(rng.normal(41.88, 1e-4, 3000), 5), [1e9, -1e9]])
+    groups = {g: np.round(rng.normal(41.88 + g * 2e-5, 1e-4, 200 + 100 * g), 5) for g in range(5)}
+    rows = [("x", g, float(v)) for g, values in groups.items() for v in values] + [("x", 7, None), ("only here", 1, 2.0)]
+    cur = spark.createDataFrame(rows, "feature string, grp int, value double")
+    got = {(r.feature, r.grp): r for r in drift.ks_by_group(spark.createDataFrame([("x", float(v)) for v in ref], "feature string, value double"), cur).collect()}
+    assert {g: got["x", g].statistic for g in groups} == pytest.approx({g: _ks(ref, v) for g, v in groups.items()}, abs=1e-12)
+    assert len(got) == 7 and got["x", 7].skipped and got["only here", 1].skipped
+    values = spark.createDataFrame([("x", float(v)) for v in ref], "feature string, value double")
+    ranged = with_ranges(values, values, ["feature"], "value")
+    assert max(r["count"] for r in ranged.groupBy("range").count().collect()) < 3 * len(ref) / RANGES
+
+
 def test_rate_shift(spark):
     ref = spark.createDataFrame([(1.0,)] * 50 + [(0.0,)] * 50, "flag double")
     cur = spark.createDataFrame([(0, 1.0)] + [(0, 0.0)] * 39, "grp int, flag double")
