@@ -9,7 +9,7 @@ cell or micro-cell wholly inside the eps-disc contributes its summary, one
 wholly outside contributes nothing, and only points of micro-cells cut by
 the circle are compared one by one.  Core cells are linked when two of their
 core points are neighbours (bounding boxes and extreme points decide most
-pairs without enumeration), components come from min-label propagation on
+pairs, boxes split again and again decide the others), components come from min-label propagation on
 the cell graph with a checkpoint each round, and clusters are numbered by
 their smallest core key.
 """
@@ -17,6 +17,7 @@ their smallest core key.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from incidentlab.operators.components import connected_components
 from incidentlab.session import cut_lineage
 
 SUB = 8  # micro-cells per cell side
+SPLIT = 4  # smaller boxes per side of a box that is split
 
 
 def _bbox_d2(x: Column, y: Column, x0: Column, x1: Column, y0: Column, y1: Column):
@@ -93,6 +95,56 @@ def _extremes(cores: DataFrame) -> DataFrame:
                      .alias("ext"))
 
 
+def _boxes(cores: DataFrame, side: float, name: str) -> DataFrame:
+    """Cores in each square of a grid: their number and bounding box, in columns that begin with ``name``."""
+    return cores.groupBy(F.floor(F.col("x") / side).alias(f"{name}_cx"), F.floor(F.col("y") / side).alias(f"{name}_cy")).agg(
+        F.count("*").alias(f"{name}_n"), F.min("x").alias(f"{name}_x0"), F.max("x").alias(f"{name}_x1"),
+        F.min("y").alias(f"{name}_y0"), F.max("y").alias(f"{name}_y1"))
+
+
+def _box_distances() -> tuple[Column, Column]:
+    """Squares of the least and the greatest distance that points of box a and box b can have."""
+    c = F.col
+    gaps = [F.greatest(c(f"b_{v}0") - c(f"a_{v}1"), c(f"a_{v}0") - c(f"b_{v}1"), F.lit(0.0)) for v in "xy"]
+    spans = [F.greatest(c(f"b_{v}1") - c(f"a_{v}0"), c(f"a_{v}1") - c(f"b_{v}0")) for v in "xy"]
+    return gaps[0] * gaps[0] + gaps[1] * gaps[1], spans[0] * spans[0] + spans[1] * spans[1]
+
+
+def close_pairs(cores: DataFrame, pairs: DataFrame, eps: float, side: float, most_compared: int = 10_000) -> DataFrame:
+    """Those pairs of cells (a_cx, a_cy, b_cx, b_cy) that hold two cores within ``eps`` of each other.
+
+    Boxes around the cores decide a pair when they are wholly within reach, or out of it.  Cores are
+    compared one by one only where that takes ``most_compared`` comparisons at most; larger
+    boxes are split into SPLIT x SPLIT smaller ones, of which only those across the edge of reach go on.
+    """
+    ids, e2 = ["a_cx", "a_cy", "b_cx", "b_cy"], eps * eps
+    near, far = _box_distances()
+    found, scale = [], 1
+    left = pairs.select(ids).join(_boxes(cores, side, "a"), ["a_cx", "a_cy"]).join(_boxes(cores, side, "b"), ["b_cx", "b_cy"])
+    while True:
+        left = cut_lineage(left.where(near <= e2).withColumn("within", far <= e2))
+        cells = [F.floor(F.col(c) / scale).alias(c) for c in ids]
+        found.append(left.where("within").select(cells))
+        left = left.withColumn("decided", F.max("within").over(Window.partitionBy(*[F.floor(F.col(c) / scale) for c in ids]))).where("NOT decided")
+        few = F.col("a_n") * F.col("b_n") <= most_compared
+        point = [F.floor(F.col(v) / (side / scale)) for v in "xy"]
+        a, b = (cores.select(point[0].alias(f"{n}_cx"), point[1].alias(f"{n}_cy"), F.col("x").alias(f"{n}x"), F.col("y").alias(f"{n}y")) for n in "ab")
+        compared = (left.where(few).select(ids).join(a, ["a_cx", "a_cy"]).join(b, ["b_cx", "b_cy"])
+                    .where((F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by")) ** 2 <= e2))
+        found.append(compared.select(cells))
+        large = left.where(~few).drop("within", "decided")
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, found).distinct()
+        scale *= SPLIT
+        for name in "ab":  # one side after the other, so that most small boxes meet only one large box
+            whole = [F.floor(F.col(f"{name}_c{v}") / SPLIT).alias(f"{name}_p{v}") for v in "xy"]
+            small = _boxes(cores, side / scale, name).select("*", *whole)
+            other = [c for c in large.columns if not c.startswith(f"{name}_")]
+            large = large.select(*other, *[F.col(f"{name}_c{v}").alias(f"{name}_p{v}") for v in "xy"]).join(
+                small, [f"{name}_px", f"{name}_py"]).drop(f"{name}_px", f"{name}_py").where(near <= e2)
+        left = large
+
+
 def dbscan(points: DataFrame, eps: float, min_samples: int, key: str = "case_number",
            x: str = "latitude", y: str = "longitude") -> DataFrame:
     """(key, cluster, is_core) for every input row; noise is -1."""
@@ -134,14 +186,7 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, key: str = "case_num
     pairs = cut_lineage(pairs.withColumn("hit", hit).select("a_cx", "a_cy", "b_cx", "b_cy", "hit"))
     sure = pairs.where("hit")
     open_pairs = pairs.where(~F.col("hit"))
-    ca = cores.select(F.col("cx").alias("a_cx"), F.col("cy").alias("a_cy"),
-                      F.col("x").alias("ax"), F.col("y").alias("ay"))
-    cb = cores.select(F.col("cx").alias("b_cx"), F.col("cy").alias("b_cy"),
-                      F.col("x").alias("bx"), F.col("y").alias("by"))
-    checked = (open_pairs.join(ca, ["a_cx", "a_cy"]).join(cb, ["b_cx", "b_cy"])
-                         .where((F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by")) ** 2
-                                <= e2)
-                         .select("a_cx", "a_cy", "b_cx", "b_cy").distinct())
+    checked = close_pairs(cores, open_pairs, eps, t * SUB)
     edges = sure.select("a_cx", "a_cy", "b_cx", "b_cy").unionByName(checked).select(
         _cell_id(F.col("a_cx"), F.col("a_cy")).alias("a"),
         _cell_id(F.col("b_cx"), F.col("b_cy")).alias("b"))

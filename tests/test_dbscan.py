@@ -1,9 +1,12 @@
 """DBSCAN against a brute-force NumPy implementation of the same definition."""
 
 import numpy as np
+import pandas as pd
 
-from incidentlab.operators.dbscan import dbscan
+from incidentlab.operators import dbscan as dbscan_module
+from incidentlab.operators.dbscan import close_pairs, dbscan
 from incidentlab.plans import density
+from incidentlab.session import cut_lineage
 
 
 def brute_dbscan(keys, pts, eps, min_samples):
@@ -52,6 +55,29 @@ def _compare(rows, keys, pts, eps, min_samples):
         assert got[k] == (l, bool(c)), k
 
 
+def test_dense_cells_are_compared_by_boxes(spark, monkeypatch):
+    """Two dense cells whose nearest cores are just within reach, just out of it, or clearly so."""
+    rng = np.random.default_rng(6)
+    eps, side = 1.0, 1 / np.sqrt(2)
+    left = np.column_stack([rng.uniform(0, 0.3, 20_000), rng.uniform(0, 0.7, 20_000)])
+    sizes = []
+
+    def counted(df):
+        kept = cut_lineage(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(dbscan_module, "cut_lineage", counted)
+    for gap, linked in ((0.999, True), (1.001, False), (0.95, True)):
+        edge = left[left[:, 0].argmax()]
+        right = np.column_stack([rng.uniform(edge[0] + gap, 2 * side, 20_000), np.full(20_000, edge[1])])
+        right[0] = edge + [gap, 0]
+        cores = spark.createDataFrame(pd.DataFrame(np.vstack([left, right]), columns=["x", "y"])).repartition(4)
+        pairs = spark.createDataFrame([(0, 0, 1, 0)], "a_cx long, a_cy long, b_cx long, b_cy long")
+        assert close_pairs(cores, pairs, eps, side).count() == linked
+    assert len(sizes) > 3 and max(sizes) < 5000  # box pairs, where 400 million pairs of cores were possible
+
+
 def test_dbscan_small_cases(spark):
     rng = np.random.default_rng(9)
     blobs = [rng.normal(c, 0.002, (n, 2)) for c, n in (((0.0, 0.0), 150), ((0.03, 0.0), 120),
