@@ -174,7 +174,11 @@ def seeded_sample(spark: SparkSession, data_dir: str, n: int = 5000,
 def drift_reference_snapshot(spark: SparkSession, data_dir: str, n: int = 10000,
                              seed: int = preset.SEED) -> DataFrame:
     """A seeded sample of valid incidents written as the drift baseline."""
-    valid = valid_incidents(incident_reports(spark, data_dir), keep=["arrest", "primary_type"])
+    return save_snapshot(valid_incidents(incident_reports(spark, data_dir), keep=["arrest", "primary_type"]), n, seed)
+
+
+def save_snapshot(valid: DataFrame, n: int = 10000, seed: int = preset.SEED) -> DataFrame:
+    spark = valid.sparkSession
     snap = sampling.seeded_sample(valid.select("case_number", "latitude", "longitude", "hour",
                                                "arrest", "primary_type"), n, seed)
     path = job_folder(spark, "drift_reference_snapshot")
@@ -208,9 +212,8 @@ def incident_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export.export_and_verify(spark, dedup, job_folder(spark, "incident_csv_export"))
 
 
-def feature_table(raw: DataFrame, scale: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(features, bounds) for valid incidents."""
-    valid = valid_incidents(raw, keep=["primary_type"]).persist()
+def feature_table(valid: DataFrame, scale: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(features, bounds) of valid incidents."""
     bounds = features.fit_minmax(valid)
     feats = features.apply_minmax(features.with_cyclical(valid), bounds, clip=False)
     feats = cleaning.with_severity(feats, scale, out="severity_score")
@@ -219,7 +222,13 @@ def feature_table(raw: DataFrame, scale: DataFrame) -> tuple[DataFrame, DataFram
 
 def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cyclical encodings, normalised coordinates and severity; table and bounds written."""
-    feats, bounds = feature_table(incident_reports(spark, data_dir), severity_scale(spark, data_dir))
+    valid = cut_lineage(valid_incidents(incident_reports(spark, data_dir), keep=["primary_type"]))
+    return save_features(valid, severity_scale(spark, data_dir))
+
+
+def save_features(valid: DataFrame, scale: DataFrame) -> DataFrame:
+    spark = valid.sparkSession
+    feats, bounds = feature_table(valid, scale)
     folder = job_folder(spark, "feature_build")
     bounds.write.mode("overwrite").parquet(f"{folder}/bounds")
     (feats.select("case_number", *preset.FEATURE_COLUMNS)
