@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from incidentlab.llm.tokens import slices
@@ -18,6 +20,9 @@ FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 o
 SPAN = "struct<start:int,stop:int,first_byte:bigint,last_byte:bigint>"
 FOUND = {"n_words": "bigint", "spans": f"array<{SPAN}>", "items": "array<string>"}
 
+#: The automaton that this process built last, by the name of its passages.
+_BUILT: dict[str, ahocorasick.Automaton] = {}
+
 
 def item_windows(text: str | None, size: int) -> set[bytes]:
     """Windows of `size` words, or the whole item if it has fewer, each between blanks."""
@@ -64,23 +69,33 @@ def _scanned(rows: DataFrame, benchmark: DataFrame, window: int, part_bytes: int
         for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toLocalIterator():
             for passage in item_windows(row.text, window):
                 sources[passage].update([] if row.item_id is None else [row.item_id])
-        found = found.mapInArrow(_scanner({k: sorted(v) for k, v in sources.items()}), found.schema)
+        passages = rows.sparkSession.sparkContext.broadcast({k: sorted(v) for k, v in sources.items()})
+        found = found.mapInArrow(_scanner(passages, uuid.uuid4().hex), found.schema)
     return found
 
 
-def _scanner(sources: dict[bytes, list[str]]):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _automaton(passages: Broadcast, name: str) -> ahocorasick.Automaton:
+    """The automaton of these passages, built once for all tasks that a Python worker runs."""
+    if name not in _BUILT:
+        _BUILT.clear()
         automaton = ahocorasick.Automaton()
-        for passage, ids in sources.items():
+        for passage, ids in passages.value.items():
             automaton.add_word(passage.decode("latin-1"), (len(passage.split()), ids))
         automaton.make_automaton()
+        _BUILT[name] = automaton
+    return _BUILT[name]
+
+
+def _scanner(passages: Broadcast, name: str):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton(passages, name)
         for part in slices(batches):
             counts, spans, items = [], [], []
             for text, old_spans, old_items in zip(*(part.column(c).to_pylist() for c in ("text", "spans", "items"))):
                 folded = (text or "").encode().translate(FOLD)
                 words = folded.split()
                 line = b" %b " % b" ".join(words)
-                hits = list(automaton.iter(line.decode("latin-1"))) if sources else []
+                hits = list(automaton.iter(line.decode("latin-1"))) if len(automaton) else []
                 counts.append(len(words))
                 items.append(sorted({x for _, (_, ids) in hits for x in ids} | set(old_items or ())))
                 spans.append(_spans(folded, line, hits, old_spans or ()) if hits or old_spans else [])
