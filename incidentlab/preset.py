@@ -45,9 +45,6 @@ RATE_SHIFT = 0.05
 
 DEPLOYED_VERSION = "m3"
 
-# Seasons by calendar month.
-SEASONS = {12: "Winter", 1: "Winter", 2: "Winter", 3: "Spring", 4: "Spring", 5: "Spring",
-           6: "Summer", 7: "Summer", 8: "Summer", 9: "Fall", 10: "Fall", 11: "Fall"}
 SEASON_ORDER = ["Spring", "Summer", "Fall", "Winter"]
 
 # Severity bands: right-closed score intervals and their labels.
