@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlab import preset
-from incidentlab.functions import coerce_flag, in_city_box, nan_to_null
+from incidentlab.functions import in_city_box
 from incidentlab.operators import cleaning, features, quality, sampling
 from incidentlab.operators.incidents_sql import with_incidents
 from incidentlab.operators.incidents import (
