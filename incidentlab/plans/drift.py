@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from incidentlab.functions import strict_flag
 from incidentlab.operators import drift
+from incidentlab.operators.category_drift import category_shift
 from incidentlab.operators.incidents import incidents
 from incidentlab.operators.incidents_sql import with_incidents
 from incidentlab.session import cut_lineage
@@ -92,6 +93,17 @@ def drift_report(spark: SparkSession, data_dir: str, ref_year: int = 2023,
     return drift_checks(ref, cur)
 
 
+def category_drift(spark: SparkSession, data_dir: str, ref_year: int = 2023, cur_year: int = 2024) -> DataFrame:
+    """Which offence types and districts have become more or less common from one year to another."""
+    inc = incidents(incident_reports(spark, data_dir), keep=["primary_type", "district"])
+    inc = cut_lineage(inc.where(F.col("event_year").isin(ref_year, cur_year)).select("primary_type", "district", "event_year"))
+    if inc.select("event_year").distinct().count() < len({ref_year, cur_year}):
+        raise ValueError("a drift period has no rows; refusing to report no drift")
+    features = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
+                         for c in ("primary_type", "district")])
+    return category_shift(inc.select((F.col("event_year") == cur_year).alias("current"), F.inline(features)))
+
+
 # Statements of the same results over DuckDB views, used to check the jobs.
 MONTHLY_KS_DRIFT_SQL = with_incidents("""
 , ref AS (SELECT 'latitude' AS f, latitude AS v FROM incidents WHERE event_year = 2023
@@ -141,3 +153,14 @@ c AS (SELECT CAST(m.range AS INT) AS month, avg(fl.flag) AS cur_rate FROM range(
 SELECT month, ref_rate, cur_rate, abs(cur_rate - ref_rate) AS shift,
        1 - abs(cur_rate - ref_rate) AS p_value,
        coalesce(abs(cur_rate - ref_rate) > 0.05, false) AS drift FROM c, r""")
+
+CATEGORY_DRIFT_SQL = with_incidents("""
+, v AS (SELECT 'primary_type' AS feature, primary_type AS value, event_year FROM incidents UNION ALL
+        SELECT 'district', CAST(district AS VARCHAR), event_year FROM incidents),
+c AS (SELECT feature, value, count(*) FILTER (WHERE event_year = 2023) AS n_ref, count(*) FILTER (WHERE event_year = 2024) AS n_cur
+      FROM v WHERE value IS NOT NULL AND event_year IN (2023, 2024) GROUP BY 1, 2),
+t AS (SELECT *, sum(n_ref) OVER f AS r, sum(n_cur) OVER f AS q FROM c WINDOW f AS (PARTITION BY feature)),
+e AS (SELECT *, (n_ref + n_cur) * r / (r + q) AS e_ref, (n_ref + n_cur) * q / (r + q) AS e_cur FROM t)
+SELECT feature, value, n_ref, n_cur, n_ref / r AS ref_share, n_cur / q AS cur_share,
+       round(sum((n_ref - e_ref) * (n_ref - e_ref) / e_ref + (n_cur - e_cur) * (n_cur - e_cur) / e_cur) OVER (PARTITION BY feature), 4) AS statistic
+FROM e""")
