@@ -16,6 +16,8 @@ from incidentlab.session import cut_lineage
 
 SET = "doc_id bigint, n_shingles bigint, digest binary, tokens binary, shared array<bigint>, common bigint"
 LINK = "a bigint, b bigint"
+#: Shingles whose rows hold more than this part of all tokens are spread over several tasks.
+PARTS = 1000
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, group_tokens: int = 100_000) -> DataFrame:
@@ -76,10 +78,15 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, gro
     first_ids = found.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
     likes = (found.where("tokens IS NOT NULL").groupBy("digest").agg(F.first("tokens").alias("tokens"), F.first("shared").alias("shared"), F.first("common").alias("common"))
              .join(first_ids.where("id IS NOT NULL"), "digest").drop("digest"))
-    likes = likes.where(F.size("shared") > 0).repartition("common")  # for both uses below
-
-    heads = likes.groupBy("common").agg(F.min(F.struct("id", "tokens")).alias("head"), F.sum(F.length("tokens") / 8).alias("size"))
-    settled = cut_lineage(likes.join(heads, "common").select(
+    likes = cut_lineage(likes.where(F.size("shared") > 0))
+
+    heads = cut_lineage(likes.groupBy("common").agg(F.min(F.struct("id", "tokens")).alias("head"), F.sum(F.length("tokens") / 8).alias("size")))
+    # Rows of a frequent shingle are dealt to parts, each with a copy of the head. At most PARTS shingles are that frequent.
+    part_tokens = max(group_tokens, (heads.agg(F.sum("size")).first()[0] or 0) / PARTS)
+    hot = heads.where(F.col("size") > part_tokens).select("common", F.ceil(F.col("size") / part_tokens).alias("parts"))
+    dealt = likes.join(F.broadcast(hot), "common", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
+    copies = heads.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.ceil(F.col("size") / part_tokens), F.lit(1)) - 1)))
+    settled = cut_lineage(dealt.join(copies, ["common", "part"]).select(
         "id", "tokens", "shared", F.xxhash64("common", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / group_tokens))).alias("group"),
         F.col("head.id").alias("head"), F.when(F.col("head.id") != F.col("id"), F.col("head.tokens")).alias("other"),
     ).mapInArrow(_settle(percent), "id bigint, tokens binary, shared array<bigint>, `group` bigint, head bigint"))
