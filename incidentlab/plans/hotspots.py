@@ -10,10 +10,11 @@ from incidentlab.functions import coerce_flag
 from incidentlab.operators import evaluation
 from incidentlab.operators.assign import assign, centroids
 from incidentlab.operators.cleaning import with_severity
+from incidentlab.operators.distance_field import silhouette_of_all
 from incidentlab.operators.features import with_temporal_vector
 from incidentlab.operators.incidents import valid_incidents
 from incidentlab.operators.incidents_sql import with_incidents
-from incidentlab.session import job_folder
+from incidentlab.session import cut_lineage, job_folder
 from incidentlab.sources.tables import cluster_models, incident_reports, severity_scale
 
 GEO = ["latitude", "longitude"]
@@ -163,6 +164,11 @@ def silhouette_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         "case_number", "cluster_id", "silhouette", "position")
 
 
+def incident_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each valid incident fits its hotspot; low values lie between hotspots."""
+    return silhouette_of_all(cut_lineage(geo_labelled(spark, data_dir, []).select("case_number", "cluster_id", *GEO)), *GEO, "cluster_id")
+
+
 def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = geo_labelled(spark, data_dir, []).persist()
     res = evaluation.davies_bouldin(lab, GEO, "cluster_id")

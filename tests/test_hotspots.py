@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from incidentlab.operators import evaluation
+from incidentlab.operators.distance_field import silhouette_of_all
 from incidentlab.plans import hotspots as h
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
@@ -108,3 +109,25 @@ def test_silhouette_sees_a_small_cluster_beside_a_huge_one(spark):
     far, near = (evaluation.silhouette(d, ["x", "y"], "c", sample_size=600)
                  for d in (df.where("c < 2"), df))
     assert far > 0.95 and 0.7 < near < 0.85
+
+
+def test_every_incident_has_its_silhouette(spark, small_dir):
+    lab = h.geo_labelled(spark, small_dir, []).select("case_number", "latitude", "longitude", "cluster_id").toPandas()
+    want = dict(zip(lab["case_number"], _brute(lab[["latitude", "longitude"]].to_numpy(), lab["cluster_id"].to_numpy())))
+    got = {r["case_number"]: r["silhouette"] for r in h.incident_silhouettes(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    off = np.abs([got[k] - want[k] for k in want])
+    assert off.max() < 0.02 and off.mean() < 0.002
+
+
+def test_silhouettes_of_wide_tiny_and_lone_clusters(spark):
+    rng = np.random.default_rng(11)
+    pts = np.concatenate([rng.normal(0, 1, (900, 2)), rng.normal(4, 0.5, (500, 2)), rng.normal(9, 0.01, (5, 2)), [[-5.0, 5.0]]])
+    labs = np.repeat([0, 1, 2, 3], [900, 500, 5, 1])
+    rows = [(i, int(c), float(x), float(y)) for i, (c, (x, y)) in enumerate(zip(labs, pts))]
+    df = spark.createDataFrame([*rows, (9999, 0, None, 1.0), (9998, None, 1.0, 1.0)], "k long, c int, x double, y double")
+    got = [r["silhouette"] for r in silhouette_of_all(df, "x", "y", "c", "k").orderBy("k").collect()]
+    assert np.allclose(got, _brute(pts, labs), atol=0.01) and got[-1] == 0
+    assert silhouette_of_all(df.where("k < 0"), "x", "y", "c", "k").count() == 0
+    one = silhouette_of_all(df.where("c = 1"), "x", "y", "c", "k").agg({"silhouette": "max"}).first()[0]
+    assert one == 0
