@@ -13,10 +13,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from incidentlab.llm.tokens import slices
+from incidentlab.session import cut_lineage
 
 #: Lower-cases A-Z, keeps digits, a-z and every byte of other letters, and makes all else a blank.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
+#: Benchmark text in one automaton. It takes about 0.5 GB for each MB, in every Python worker.
+PART_BYTES = 3 << 19
+
 SPAN = "struct<start:int,stop:int,first_byte:bigint,last_byte:bigint>"
 FOUND = {"n_words": "bigint", "spans": f"array<{SPAN}>", "items": "array<string>"}
 
@@ -30,12 +34,13 @@ def item_windows(text: str | None, size: int) -> set[bytes]:
     return {b" %b " % b" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 32 << 20) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = PART_BYTES) -> DataFrame:
     """Word spans of each document that any benchmark window covers, and the items they come from.
 
     Texts are folded byte by byte, so a place in the folded text is a place in the original; spans are
     given in words and in bytes of the original text. A benchmark of more than `part_bytes` is scanned
-    for in several passes, each with the automaton of one part.
+    for in several passes, each with the automaton of one part. Their results are written between passes, so that
+    a worker never holds two automata.
 
     Null or wordless texts have no words and no hits, and such items match nothing. Items that share an
     id count once. Passages of an item without an id are hits like any other; only the list of items, and
@@ -48,7 +53,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_byt
         (F.size("spans") > 0).alias("contaminated"), "spans")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 32 << 20) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = PART_BYTES) -> DataFrame:
     """The documents that no benchmark window hits, with all their columns.
 
     Each row is judged by its own text, so that rows without an id or with the same id don't decide about each
@@ -65,6 +70,7 @@ def _scanned(rows: DataFrame, benchmark: DataFrame, window: int, part_bytes: int
     parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // part_bytes)
     found = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in FOUND.items()})
     for part in range(parts):
+        found = cut_lineage(found) if part else found
         sources = defaultdict(set)
         for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toLocalIterator():
             for passage in item_windows(row.text, window):
