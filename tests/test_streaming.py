@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from incidentlab import preset
 from incidentlab.plans import cleaning, scoring
 from incidentlab.streaming import jobs, statements
 from tests.conftest import assert_same_rows, duck_rows, rows_of
@@ -67,3 +68,29 @@ def test_stream_scoring_equals_batch(spark, sf_dir):
         s = streamed[r["request_id"]]
         assert (s["errors"], s["cluster_id"], s["cluster_label"]) == \
             (r["errors"], r["cluster_id"], r["cluster_label"])
+
+
+LOG = """id AS log_id, timestamp_ntz'2024-11-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id) AS ts, '/geo' AS endpoint, 200 AS status,
+         id / 60D AS latency_s, CAST(id % 3 AS int) AS cluster_id, array('hour') AS drifted_features"""
+REQUESTS = """id AS request_id, timestamp_ntz'2024-11-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id) AS received_at, 'geographic' AS endpoint,
+              41.8D AS lat, -87.6D AS lon, 3 AS hour, 2 AS day_of_week, 5 AS month, false AS is_weekend"""
+MODELS = """model_kind string, model_version string, published_at timestamp_ntz, cluster_id int, centroid array<double>, risk_level string,
+            dominant_type string, avg_severity double, arrest_rate double, cluster_label string, pattern_description string"""
+
+INCIDENTS = ", ".join(f"CAST({'id' if kind != 'string' else repr('x')} AS {kind}) AS {name}" for name, kind in preset.RAW_TYPES.items())
+
+
+def score(spark, source, out):
+    spark.createDataFrame([], MODELS).write.parquet(f"{out}-models")
+    jobs.scoring_stream(spark, source, f"{out}-models", out)
+
+
+@pytest.mark.parametrize("run,columns", [
+    (score, REQUESTS),
+])
+def test_small_files_share_a_micro_batch(spark, tmp_path, run, columns):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.sql(f"SELECT {columns} FROM range(60)").repartition(6).write.parquet(source)
+    run(spark, source, out)
+    batches = [f for f in os.listdir(f"{out}/_checkpoint/commits") if f.isdigit()]
+    assert len(batches) <= 2  # one with all rows, one that closes what the watermark has passed
