@@ -88,6 +88,7 @@ def score(spark, source, out):
 @pytest.mark.parametrize("run,columns", [
     (score, REQUESTS),
     (jobs.latency_stream, LOG),
+    (jobs.request_rate_stream, LOG),
 ])
 def test_small_files_share_a_micro_batch(spark, tmp_path, run, columns):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
