@@ -90,6 +90,7 @@ def score(spark, source, out):
     (jobs.latency_stream, LOG),
     (jobs.request_rate_stream, LOG),
     (jobs.drift_events_stream, LOG),
+    (jobs.ingest_stream, INCIDENTS),
 ])
 def test_small_files_share_a_micro_batch(spark, tmp_path, run, columns):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
