@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from incidentlab.operators import dbscan as dbscan_module
 from incidentlab.operators.dbscan import close_pairs, dbscan
@@ -92,6 +93,30 @@ def test_dbscan_small_cases(spark):
         _compare(dbscan(df, eps, ms).collect(), keys, pts, eps, ms)
 
 
+def test_a_crowded_cell_is_spread_over_tasks(spark, monkeypatch):
+    largest = []
+
+    def measured(df):
+        kept = cut_lineage(df)
+        sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+        largest.append(max(sizes, default=0))
+        return kept
+
+    monkeypatch.setattr(dbscan_module, "cut_lineage", measured)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    points = spark.range(8000, numPartitions=4).selectExpr(
+        "string(id) AS case_number", "0.001 + id * 1e-7 AS latitude", "0.001 + id % 50 * 1e-5 AS longitude")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert dbscan(points, 0.008, 10).where("cluster = 0 AND is_core").count() == 8000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert max(largest) < 4000
+
+
 def test_dbscan_on_incidents(spark, small_dir):
     from incidentlab.operators.incidents import valid_incidents
     from incidentlab.sources.tables import incident_reports
