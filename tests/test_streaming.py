@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from incidentlab import preset
 from incidentlab.plans import cleaning, scoring
-from incidentlab.streaming import jobs, statements
+from incidentlab.streaming import common, jobs, statements
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
 
@@ -98,3 +98,14 @@ def test_small_files_share_a_micro_batch(spark, tmp_path, run, columns):
     run(spark, source, out)
     batches = [f for f in os.listdir(f"{out}/_checkpoint/commits") if f.isdigit()]
     assert len(batches) <= 2  # one with all rows, one that closes what the watermark has passed
+
+
+@pytest.mark.parametrize("run", [jobs.latency_stream])
+def test_counts_keep_few_state_partitions(spark, tmp_path, monkeypatch, run):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.sql(f"SELECT {LOG} FROM range(60)").write.parquet(source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(common, "COUNT_PARTITIONS", 3)
+    run(spark, source, out)
+    assert len([f for f in os.listdir(f"{out}/_checkpoint/state/0") if f.isdigit()]) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
