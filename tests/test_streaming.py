@@ -100,7 +100,7 @@ def test_small_files_share_a_micro_batch(spark, tmp_path, run, columns):
     assert len(batches) <= 2  # one with all rows, one that closes what the watermark has passed
 
 
-@pytest.mark.parametrize("run", [jobs.latency_stream, jobs.request_rate_stream])
+@pytest.mark.parametrize("run", [jobs.latency_stream, jobs.request_rate_stream, jobs.drift_events_stream])
 def test_counts_keep_few_state_partitions(spark, tmp_path, monkeypatch, run):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
     spark.sql(f"SELECT {LOG} FROM range(60)").write.parquet(source)
