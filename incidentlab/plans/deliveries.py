@@ -34,7 +34,10 @@ def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Files may be plain or gzip, differ in column order and in how they write names, and have line breaks in quoted fields.
     """
-    accepted, quarantined = read_deliveries(read_csv_lines(spark, folder))
+    # Joining lines to records takes a sort of all lines; headers, accepted and quarantined records each read the result.
+    records = job_folder(spark, "csv_records")
+    read_csv_lines(spark, folder).write.parquet(records)
+    accepted, quarantined = read_deliveries(spark.read.parquet(records))
     paths = write_typed(accepted, quarantined, job_folder(spark, "load_csv_folder"))
     return spark.read.parquet(paths["table"])
 

@@ -52,13 +52,16 @@ def read_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     differs from the header's (or there is no header, or a quote is left open), or no id, case number or update time.
     """
     keys = [c for c in ("line_id", "delivery_file", "line_no") if c in lines.columns]
+    # The required columns in order, or null for a line that doesn't fit its header. They are exploded, so that a line is
+    # split once and not again in each expression that reads a column.
+    fits = lambda x: (F.size(x) == F.col("width")) & (n_quotes("line") % 2 == 0)
+    placed = F.transform(F.array(split_fields(F.col("line"))), lambda x: F.when(
+        fits(x), F.transform("places", lambda place: F.get(x, place - 1))))
     split = (lines.where(F.coalesce("line_no", F.lit(0)) != 1)
              .join(small_side(headers(lines)), "delivery_file", "left")
-             .withColumn("fields", split_fields(F.col("line"))))
-    fits = F.coalesce((F.size("fields") == F.col("width")) & (n_quotes("line") % 2 == 0), F.lit(False))
-    named = split.withColumns({c: F.when(fits, F.get("fields", F.get("places", F.lit(i)) - 1))
-                               for i, c in enumerate(preset.RAW_COLUMNS)})
-    rows = typed(named).withColumn("reason", F.when(~fits, "field count").when(F.col("id").isNull(), "id")
+             .withColumn("values", F.explode(placed)))
+    named = split.withColumns({c: F.get("values", F.lit(i)) for i, c in enumerate(preset.RAW_COLUMNS)})
+    rows = typed(named).withColumn("reason", F.when(F.col("values").isNull(), "field count").when(F.col("id").isNull(), "id")
                                    .when(F.col("case_number").isNull(), "case_number")
                                    .when(F.col("updated_on").isNull(), "updated_on"))
     accepted = rows.where("reason IS NULL").select(*keys, *preset.RAW_COLUMNS).withColumns({

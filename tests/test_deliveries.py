@@ -59,6 +59,13 @@ def test_quotes_and_headers(spark):
         read_deliveries(spark.createDataFrame([(1, "a", 1, head.replace("beat", "Ward "))], schema))
 
 
+def test_each_line_is_split_once(spark):
+    lines = spark.createDataFrame([("a", 1, ",".join(preset.RAW_COLUMNS))], "delivery_file string, line_no bigint, line string")
+    for rows in read_deliveries(lines):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 2  # once for headers, once for the other lines
+
+
 def test_arrest_status_history(spark, duck, sf_dir):
     got = rows_of(deliveries.arrest_status_history(spark, sf_dir))
     assert_same_rows(got, duck_rows(duck, deliveries.ARREST_STATUS_HISTORY_SQL), (0, 1))
