@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from incidentlab import preset
 from incidentlab.functions import coerce_flag, parse_incident_time
 from incidentlab.plans import cleaning as c
+from incidentlab.sources.ingest import REQUIRED_FILLED, ingest
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
 CASES = [
@@ -51,6 +53,20 @@ def test_time_parsing_edge_cases(spark):
                    None, None, None]
 
 
+def test_ingest_skips_files_without_rejects_and_parses_without_formatters(spark, tmp_path, capsys):
+    names = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in preset.RAW_TYPES.items() if name not in REQUIRED_FILLED)
+    rows = f"SELECT id, IF(id > 1, 'c', NULL) AS case_number, IF(id > 0, 'u', NULL) AS updated_on, {names} FROM range(3)"
+    spark.sql(rows).write.parquet(str(tmp_path / "in"))
+    accepted, quarantined = ingest(spark.read.parquet(str(tmp_path / "in")))
+    assert [r.id for r in accepted.collect()] == [2]
+    assert {r.id: r.reason for r in quarantined.collect()} == {
+        0: "case_number missing; updated_on missing", 1: "case_number missing"}
+    quarantined.explain()
+    assert "IsNull(case_number)" in capsys.readouterr().out.partition("PushedFilters")[2]
+    accepted.explain()
+    assert "gettimestamp" not in capsys.readouterr().out
+
+
 def test_flag_rule(spark):
     texts = [" TRUE ", "\ttrue", "1", "yes", "0", "False", "", None, "true\n"]
     df = spark.createDataFrame([(t,) for t in texts], "f string")
